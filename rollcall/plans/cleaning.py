@@ -21,6 +21,7 @@ from rollcall.functions.text import blank_to_null, ci, ci_equals, ci_startswith,
 from rollcall.operators.duplicates import deduplicate, number_copies
 from rollcall.operators.grouping import collated_aggregate, collated_distinct
 from rollcall.operators.mutations import backfill, drop_empty, update_column, update_where
+from rollcall.plans.reference_sql import fold
 from rollcall.sources import tables
 from rollcall.sources.schemas import LAYOFF_COLUMNS
 from rollcall.sources.snapshots import snapshot
@@ -244,3 +245,111 @@ def spot_check_company_default(spark: SparkSession, base_dir: str) -> DataFrame:
 def company_prefix_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """All raw rows whose company starts with 'harrow', ignoring case and accents."""
     return company_prefix(spark, base_dir, "Harrow")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COLS = ", ".join(LAYOFF_COLUMNS)
+_KEYS = ", ".join(fold(c) if c not in ("total_laid_off", "funds_raised_millions") else c for c in LAYOFF_COLUMNS)
+_ORDER = ", ".join(f"{c} NULLS FIRST" for c in LAYOFF_COLUMNS)
+_PROBE_KEYS = ", ".join(fold(c) if c not in ("total_laid_off",) else c for c in PROBE_KEYS)
+_PROBE_ORDER = ", ".join(f"{c} NULLS FIRST" for c in PROBE_KEYS + [c for c in LAYOFF_COLUMNS if c not in PROBE_KEYS])
+
+OCCURRENCE_NUMBERS_SQL = f"""
+SELECT {_COLS}, CAST(row_number() OVER (PARTITION BY {_KEYS} ORDER BY {_ORDER}) AS INTEGER) AS row_num
+FROM layoffs
+"""
+
+SURPLUS_COPIES_SQL = f"SELECT * FROM ({OCCURRENCE_NUMBERS_SQL}) WHERE row_num > 1"
+
+SURPLUS_COPIES_FIVE_SQL = f"""
+SELECT * FROM (
+  SELECT {_COLS}, CAST(row_number() OVER (PARTITION BY {_PROBE_KEYS} ORDER BY {_PROBE_ORDER}) AS INTEGER) AS row_num
+  FROM layoffs)
+WHERE row_num > 1
+"""
+
+_STANDARDIZED = f"""
+SELECT trim(company, ' ') AS company, location,
+       CASE WHEN {fold('industry')} LIKE 'crypto%' THEN 'Crypto' ELSE industry END AS industry,
+       total_laid_off, percentage_laid_off,
+       CAST(strptime(date, '%m/%d/%Y') AS DATE) AS date, stage,
+       CASE WHEN {fold('country')} LIKE 'united states%' THEN rtrim(country, '.') ELSE country END AS country,
+       funds_raised_millions
+FROM ({OCCURRENCE_NUMBERS_SQL}) WHERE row_num = 1
+"""
+
+CLEAN_LAYOFFS_SQL = f"""
+WITH std AS (SELECT * REPLACE (nullif(industry, '') AS industry) FROM ({_STANDARDIZED})),
+donors AS (
+  SELECT {fold('company')} AS k, min(industry) AS donor FROM std
+  WHERE industry IS NOT NULL AND company IS NOT NULL GROUP BY 1)
+SELECT s.company, s.location, coalesce(s.industry, d.donor) AS industry, s.total_laid_off,
+       s.percentage_laid_off, s.date, s.stage, s.country, s.funds_raised_millions
+FROM std s LEFT JOIN donors d ON {fold('s.company')} = d.k
+WHERE s.total_laid_off IS NOT NULL OR s.percentage_laid_off IS NOT NULL
+"""
+
+CLEAN_LAYOFFS_FILE_ORDER_SQL = f"""
+WITH std AS ({_STANDARDIZED}),
+donors AS (
+  SELECT {fold('company')} AS k, min(industry) AS donor FROM std
+  WHERE industry IS NOT NULL AND company IS NOT NULL GROUP BY 1)
+SELECT s.company, s.location, nullif(coalesce(s.industry, d.donor), '') AS industry, s.total_laid_off,
+       s.percentage_laid_off, s.date, s.stage, s.country, s.funds_raised_millions
+FROM std s LEFT JOIN donors d ON {fold('s.company')} = d.k
+WHERE s.total_laid_off IS NOT NULL OR s.percentage_laid_off IS NOT NULL
+"""
+
+STAGING_COPY_SQL = f"SELECT {_COLS} FROM layoffs"
+
+DISTINCT_INDUSTRIES_SQL = f"SELECT min(industry) AS industry FROM layoffs GROUP BY {fold('industry')}"
+
+COUNTRY_DOT_PREVIEW_SQL = f"""
+SELECT country, rtrim(country, '.') AS country_trimmed
+FROM (SELECT min(country) AS country FROM layoffs GROUP BY {fold('country')})
+"""
+
+CRYPTO_ROWS_SQL = f"SELECT * FROM layoffs WHERE {fold('industry')} LIKE 'crypto%'"
+
+MISSING_INDUSTRY_SQL = "SELECT * FROM layoffs WHERE industry IS NULL OR industry = ''"
+
+EMPTY_MEASURES_SQL = "SELECT * FROM layoffs WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL"
+
+PARSE_DATES_SQL = f"""
+SELECT * REPLACE (
+  CASE WHEN regexp_full_match(date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+       THEN CAST(try_strptime(date, '%m/%d/%Y') AS DATE) END AS date)
+FROM layoffs
+"""
+
+SPOT_CHECK_COMPANY_SQL = f"SELECT * FROM layoffs WHERE {fold('company')} = 'harrowgate logistics'"
+
+COMPANY_PREFIX_SQL = f"SELECT * FROM layoffs WHERE starts_with({fold('company')}, 'harrow')"
+
+BACKFILL_PREVIEW_SQL = f"""
+WITH t AS (SELECT * FROM layoffs WHERE company IS NOT NULL AND location IS NOT NULL),
+pairs AS (
+  SELECT {fold('t1.company')} AS kc, {fold('t1.location')} AS kl,
+         t1.industry AS missing_industry, t2.industry AS donor_industry, count(*) AS pairs
+  FROM t t1 JOIN t t2 ON {fold('t1.company')} = {fold('t2.company')} AND {fold('t1.location')} = {fold('t2.location')}
+  WHERE (t1.industry IS NULL OR t1.industry = '') AND t2.industry IS NOT NULL
+  GROUP BY ALL),
+names AS (SELECT {fold('company')} AS kc, {fold('location')} AS kl, min(company) AS company, min(location) AS location
+          FROM t GROUP BY 1, 2)
+SELECT n.company, n.location, p.missing_industry, p.donor_industry, CAST(p.pairs AS BIGINT) AS pairs
+FROM pairs p JOIN names n USING (kc, kl)
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH g AS (SELECT count(*) - 1 AS extra FROM layoffs GROUP BY {_KEYS})
+SELECT 'surplus_copies' AS "check", CAST(coalesce(sum(extra), 0) AS BIGINT) AS violations FROM g
+UNION ALL SELECT 'padded_company', count(*) FILTER (WHERE company <> trim(company, ' ')) FROM layoffs
+UNION ALL SELECT 'null_company', count(*) FILTER (WHERE company IS NULL) FROM layoffs
+UNION ALL SELECT 'blank_or_null_industry', count(*) FILTER (WHERE industry IS NULL OR industry = '') FROM layoffs
+UNION ALL SELECT 'crypto_variant', count(*) FILTER (WHERE {fold('industry')} LIKE 'crypto%' AND industry <> 'Crypto') FROM layoffs
+UNION ALL SELECT 'country_trailing_dot', count(*) FILTER (WHERE {fold('country')} LIKE 'united states%' AND country LIKE '%.') FROM layoffs
+UNION ALL SELECT 'null_date', count(*) FILTER (WHERE date IS NULL) FROM layoffs
+UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE date IS NOT NULL AND (NOT regexp_full_match(date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') OR try_strptime(date, '%m/%d/%Y') IS NULL)) FROM layoffs
+UNION ALL SELECT 'both_measures_null', count(*) FILTER (WHERE total_laid_off IS NULL AND percentage_laid_off IS NULL) FROM layoffs
+"""

@@ -82,3 +82,29 @@ def loaded_table(spark: SparkSession, name: str, database: str = "parks_and_recr
 
 
 __all__ = ["EMPLOYEE_RULES", "key_check", "length_check", "load_employee_tables", "not_null_check"]
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+KEY_CHECK_SQL = """
+SELECT employee_id, CAST(count(*) AS BIGINT) AS occurrences FROM employee_salary
+GROUP BY employee_id HAVING employee_id IS NULL OR count(*) > 1"""
+
+NOT_NULL_CHECK_SQL = """
+SELECT 'employee_demographics' AS table_name, 'employee_id' AS column_name,
+       CAST(count(*) FILTER (WHERE employee_id IS NULL) AS BIGINT) AS null_rows FROM employee_demographics
+UNION ALL SELECT 'employee_salary', 'employee_id', count(*) FILTER (WHERE employee_id IS NULL) FROM employee_salary
+UNION ALL SELECT 'employee_salary', 'first_name', count(*) FILTER (WHERE first_name IS NULL) FROM employee_salary
+UNION ALL SELECT 'employee_salary', 'last_name', count(*) FILTER (WHERE last_name IS NULL) FROM employee_salary
+UNION ALL SELECT 'parks_departments', 'department_id', count(*) FILTER (WHERE department_id IS NULL) FROM parks_departments
+UNION ALL SELECT 'parks_departments', 'department_name', count(*) FILTER (WHERE department_name IS NULL) FROM parks_departments"""
+
+LENGTH_CHECK_SQL = """
+SELECT 'employee_demographics' AS table_name, 'first_name' AS column_name, 50 AS max_chars,
+       CAST(count(*) FILTER (WHERE length(first_name) > 50) AS BIGINT) AS violations FROM employee_demographics
+UNION ALL SELECT 'employee_demographics', 'last_name', 50, count(*) FILTER (WHERE length(last_name) > 50) FROM employee_demographics
+UNION ALL SELECT 'employee_demographics', 'gender', 10, count(*) FILTER (WHERE length(gender) > 10) FROM employee_demographics
+UNION ALL SELECT 'employee_salary', 'first_name', 50, count(*) FILTER (WHERE length(first_name) > 50) FROM employee_salary
+UNION ALL SELECT 'employee_salary', 'last_name', 50, count(*) FILTER (WHERE length(last_name) > 50) FROM employee_salary
+UNION ALL SELECT 'employee_salary', 'occupation', 50, count(*) FILTER (WHERE length(occupation) > 50) FROM employee_salary
+UNION ALL SELECT 'parks_departments', 'department_name', 50, count(*) FILTER (WHERE length(department_name) > 50) FROM parks_departments"""

@@ -20,6 +20,8 @@ from rollcall.functions.numeric import avg_of_exact, long_arith, times_rate
 from rollcall.functions.text import byte_length, ci, ci_contains, ci_equals, ci_locate, concat_strict
 from rollcall.operators.grouping import collated_aggregate, collated_distinct, exact_mean
 from rollcall.operators.ordered import join_null_safe, row_number_by_key, running_sum_by_key
+from rollcall.plans.reference_sql import exact_mean as exact_mean_sql
+from rollcall.plans.reference_sql import fold
 from rollcall.sources import tables
 from rollcall.sources.schemas import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_SALARY
 
@@ -415,3 +417,182 @@ def department_payroll(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("__sum").cast("bigint").alias("total_salary"),
         exact_mean(F.col("__sum"), F.coalesce(F.col("__n"), F.lit(0))).alias("avg_salary"),
     )
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+_F = fold
+_JOINED = "employee_demographics dem JOIN employee_salary sal ON dem.employee_id = sal.employee_id"
+
+AGE_MATH_SQL = """
+SELECT employee_id, first_name, last_name, birth_date, age,
+       (CAST(age AS BIGINT) + 10) * 10 + 10 AS age_calc FROM employee_demographics"""
+
+DISTINCT_FIRST_GENDER_SQL = f"""
+SELECT min(first_name) AS first_name, min(gender) AS gender FROM employee_demographics
+GROUP BY {_F('first_name')}, {_F('gender')}"""
+
+SALARY_AT_MOST_SQL = "SELECT * FROM employee_salary WHERE salary <= 50000"
+
+BORN_AFTER_SQL = "SELECT * FROM employee_demographics WHERE birth_date > DATE '1985-01-01'"
+
+NAME_OR_AGE_SQL = f"""
+SELECT * FROM employee_demographics
+WHERE ({_F('first_name')} = 'nerys' AND age = 44) OR age > 55"""
+
+BORN_IN_YEAR_TEXT_SQL = "SELECT * FROM employee_demographics WHERE CAST(birth_date AS VARCHAR) LIKE '1989%'"
+
+AGE_STATS_BY_GENDER_SQL = f"""
+SELECT min(gender) AS gender,
+       CASE WHEN count(age) > 0 THEN {exact_mean_sql('sum(age)', 'count(age)')} END AS avg_age,
+       max(age) AS max_age, min(age) AS min_age, CAST(count(age) AS BIGINT) AS count_age
+FROM employee_demographics GROUP BY {_F('gender')}"""
+
+GENDER_AVG_AGE_OVER_SQL = f"""
+SELECT min(gender) AS gender, {exact_mean_sql('sum(age)', 'count(age)')} AS avg_age
+FROM employee_demographics GROUP BY {_F('gender')}
+HAVING count(age) > 0 AND sum(age) > 40 * count(age)"""
+
+MANAGER_SALARY_OVER_SQL = f"""
+SELECT min(occupation) AS occupation, {exact_mean_sql('sum(salary)', 'count(salary)')} AS avg_salary
+FROM employee_salary WHERE {_F('occupation')} LIKE '%manager%'
+GROUP BY {_F('occupation')}
+HAVING count(salary) > 0 AND sum(salary) > 75000 * count(salary)"""
+
+NTH_OLDEST_SQL = """
+SELECT * FROM employee_demographics ORDER BY age DESC NULLS LAST, employee_id LIMIT 1 OFFSET 2"""
+
+INNER_JOIN_SQL = f"SELECT dem.employee_id, dem.age, sal.occupation FROM {_JOINED}"
+
+RIGHT_JOIN_SQL = """
+SELECT dem.employee_id AS dem_employee_id, dem.first_name AS dem_first_name, dem.last_name AS dem_last_name,
+       dem.age AS dem_age, dem.gender AS dem_gender, dem.birth_date AS dem_birth_date,
+       sal.employee_id AS sal_employee_id, sal.first_name AS sal_first_name, sal.last_name AS sal_last_name,
+       sal.occupation AS sal_occupation, sal.salary AS sal_salary, sal.dept_id AS sal_dept_id
+FROM employee_demographics dem RIGHT JOIN employee_salary sal ON dem.employee_id = sal.employee_id"""
+
+SECRET_SANTA_SQL = """
+SELECT a.employee_id AS emp_santa, a.first_name AS first_name_santa, a.last_name AS last_name_santa,
+       b.employee_id AS emp_name, b.first_name AS first_name_emp, b.last_name AS last_name_emp
+FROM employee_salary a JOIN employee_salary b ON a.employee_id + 1 = b.employee_id"""
+
+DEPARTMENT_JOIN_SQL = """
+SELECT dem.employee_id AS dem_employee_id, dem.first_name AS dem_first_name, dem.last_name AS dem_last_name,
+       dem.age AS dem_age, dem.gender AS dem_gender, dem.birth_date AS dem_birth_date,
+       sal.employee_id AS sal_employee_id, sal.first_name AS sal_first_name, sal.last_name AS sal_last_name,
+       sal.occupation AS sal_occupation, sal.salary AS sal_salary, sal.dept_id AS sal_dept_id,
+       pd.department_id, pd.department_name
+FROM employee_demographics dem JOIN employee_salary sal ON dem.employee_id = sal.employee_id
+JOIN parks_departments pd ON sal.dept_id = pd.department_id"""
+
+IN_DEPARTMENT_SQL = """
+SELECT * FROM employee_demographics
+WHERE employee_id IN (SELECT employee_id FROM employee_salary WHERE dept_id = 1)"""
+
+OLDER_HIGH_EARNERS_SQL = """
+SELECT d.employee_id, d.gender, d.birth_date, s.employee_id AS sal_employee_id, s.salary
+FROM (SELECT employee_id, gender, birth_date FROM employee_demographics WHERE birth_date > DATE '1985-01-01') d
+JOIN (SELECT employee_id, salary FROM employee_salary WHERE salary > 50000) s ON d.employee_id = s.employee_id"""
+
+SALARY_VS_AVERAGE_SQL = f"""
+SELECT employee_id, first_name, salary,
+       (SELECT {exact_mean_sql('sum(salary)', 'count(salary)')} FROM employee_salary) AS avg_salary
+FROM employee_salary"""
+
+AVG_OF_GENDER_MAX_AGE_SQL = f"""
+SELECT CASE WHEN count(m) > 0 THEN {exact_mean_sql('sum(m)', 'count(m)')} END AS avg_max_age
+FROM (SELECT max(age) AS m FROM employee_demographics GROUP BY {_F('gender')})"""
+
+_GENDER_SALARY = f"""
+SELECT min(dem.gender) AS gender,
+       CASE WHEN count(sal.salary) > 0 THEN {exact_mean_sql('sum(sal.salary)', 'count(sal.salary)')} END AS avg_salary,
+       max(sal.salary) AS max_sal, min(sal.salary) AS min_sal, CAST(count(sal.salary) AS BIGINT) AS count_sal
+FROM {_JOINED} GROUP BY {_F('dem.gender')}"""
+
+GENDER_AVG_SALARY_SQL = f"SELECT gender, avg_salary FROM ({_GENDER_SALARY})"
+
+AVG_OF_GENDER_AVG_SALARY_SQL = f"""
+SELECT CAST(round(avg(avg_salary), 8) AS DECIMAL(18,8)) AS avg_of_avg FROM ({_GENDER_SALARY})"""
+
+GENDER_SALARY_STATS_SQL = f"""
+SELECT gender, avg_salary AS avg_sal, max_sal, min_sal, count_sal FROM ({_GENDER_SALARY})"""
+
+GENDER_AVG_SALARY_WINDOW_SQL = f"""
+WITH g AS (SELECT {_F('dem.gender')} AS k,
+                  {exact_mean_sql('sum(sal.salary)', 'count(sal.salary)')} AS avg_salary
+           FROM {_JOINED} GROUP BY 1 HAVING count(sal.salary) > 0)
+SELECT dem.employee_id, dem.first_name, dem.last_name, dem.gender, g.avg_salary
+FROM {_JOINED} LEFT JOIN g ON {_F('dem.gender')} IS NOT DISTINCT FROM g.k"""
+
+SALARY_RUNNING_TOTAL_SQL = f"""
+SELECT dem.employee_id, dem.first_name, dem.last_name, dem.gender, sal.salary,
+       CAST(sum(sal.salary) OVER (PARTITION BY {_F('dem.gender')} ORDER BY dem.employee_id) AS BIGINT) AS rolling_total
+FROM {_JOINED}"""
+
+SALARY_RANK_SQL = f"""
+SELECT dem.employee_id, dem.first_name, dem.last_name, dem.gender, sal.salary,
+  CAST(row_number() OVER (PARTITION BY {_F('dem.gender')} ORDER BY sal.salary DESC NULLS LAST, dem.employee_id) AS INTEGER) AS row_num,
+  CAST(rank() OVER (PARTITION BY {_F('dem.gender')} ORDER BY sal.salary DESC NULLS LAST) AS INTEGER) AS rank_num,
+  CAST(dense_rank() OVER (PARTITION BY {_F('dem.gender')} ORDER BY sal.salary DESC NULLS LAST) AS INTEGER) AS dense_rank_num
+FROM {_JOINED}"""
+
+NAMES_UNION_ALL_SQL = """
+SELECT first_name, last_name FROM employee_demographics
+UNION ALL SELECT first_name, last_name FROM employee_salary"""
+
+NAMES_UNION_SQL = f"""
+SELECT min(first_name) AS first_name, min(last_name) AS last_name FROM ({NAMES_UNION_ALL_SQL})
+GROUP BY {_F('first_name')}, {_F('last_name')}"""
+
+LABELS_UNION_SQL = f"""
+SELECT min(first_name) AS first_name, min(last_name) AS last_name, min(label) AS label FROM (
+  SELECT first_name, last_name, 'Old Man' AS label FROM employee_demographics WHERE age > 40 AND {_F('gender')} = 'male'
+  UNION ALL
+  SELECT first_name, last_name, 'Old Lady' FROM employee_demographics WHERE age > 40 AND {_F('gender')} = 'female'
+  UNION ALL
+  SELECT first_name, last_name, 'Highly Paid Employee' FROM employee_salary WHERE salary > 70000)
+GROUP BY {_F('first_name')}, {_F('last_name')}, {_F('label')}"""
+
+FIRST_NAME_LENGTHS_SQL = """
+SELECT employee_id, first_name, CAST(strlen(first_name) AS INTEGER) AS name_length FROM employee_demographics"""
+
+NAME_SLICES_SQL = """
+SELECT employee_id, first_name, left(first_name, 4) AS left4, right(first_name, 4) AS right4,
+       substring(first_name, 3, 2) AS mid2, birth_date,
+       substring(CAST(birth_date AS VARCHAR), 6, 2) AS birth_month
+FROM employee_demographics"""
+
+FIRST_NAME_REPLACE_SQL = """
+SELECT employee_id, first_name, replace(first_name, 'a', 'z') AS replaced FROM employee_demographics"""
+
+FIRST_NAME_LOCATE_SQL = f"""
+SELECT employee_id, first_name, CAST(strpos({_F('first_name')}, 'an') AS INTEGER) AS position
+FROM employee_demographics"""
+
+FULL_NAME_SQL = """
+SELECT employee_id, first_name, last_name, first_name || ' ' || last_name AS full_name FROM employee_demographics"""
+
+NAME_CASE_AND_TRIM_SQL = """
+SELECT employee_id, first_name, upper(first_name) AS upper_name, lower(first_name) AS lower_name,
+       trim(first_name, ' ') AS trimmed, ltrim(first_name, ' ') AS ltrimmed, rtrim(first_name, ' ') AS rtrimmed
+FROM employee_demographics"""
+
+AGE_BRACKET_SQL = """
+SELECT employee_id, first_name, last_name, age,
+       CASE WHEN age <= 30 THEN 'Young' WHEN age BETWEEN 31 AND 50 THEN 'Old'
+            WHEN age >= 50 THEN 'On Death''s Door' END AS age_bracket
+FROM employee_demographics"""
+
+RAISE_AND_BONUS_SQL = """
+SELECT employee_id, first_name, last_name, salary,
+       CAST(CASE WHEN salary < 50000 THEN CAST(salary AS DECIMAL(10,0)) * 1.05
+                 WHEN salary > 50000 THEN CAST(salary AS DECIMAL(10,0)) * 1.07 END AS DECIMAL(14,2)) AS new_salary,
+       CAST(CASE WHEN dept_id = 6 THEN CAST(salary AS DECIMAL(10,0)) * 0.10 END AS DECIMAL(13,2)) AS bonus
+FROM employee_salary"""
+
+DEPARTMENT_PAYROLL_SQL = f"""
+SELECT pd.department_id, pd.department_name, CAST(count(sal.employee_id) AS BIGINT) AS pay_rows,
+       CAST(sum(sal.salary) AS BIGINT) AS total_salary,
+       CASE WHEN count(sal.salary) > 0 THEN {exact_mean_sql('sum(sal.salary)', 'count(sal.salary)')} END AS avg_salary
+FROM parks_departments pd LEFT JOIN employee_salary sal ON sal.dept_id = pd.department_id
+GROUP BY pd.department_id, pd.department_name"""

@@ -149,3 +149,22 @@ def insert_propagate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     paths = write_insert_batch(outcome, scratch_path(spark, "insert_propagate"))
     return spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(paths["employee_demographics"])
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+RETENTION_PURGE_SQL = "SELECT * FROM employee_demographics WHERE age < 60 OR age IS NULL"
+
+SALARY_OVER_SNAPSHOT_SQL = "SELECT * FROM employee_salary WHERE salary >= 50000"
+
+INSERT_PROPAGATE_SQL = """
+WITH fresh AS (
+  SELECT * FROM salary_feed WHERE employee_id NOT IN (SELECT employee_id FROM employee_demographics)),
+first AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY inserted_at, first_name NULLS FIRST,
+         last_name NULLS FIRST, occupation NULLS FIRST, salary NULLS FIRST, dept_id NULLS FIRST) AS rn
+  FROM fresh)
+SELECT * FROM employee_demographics
+UNION ALL
+SELECT employee_id, first_name, last_name, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS DATE)
+FROM first WHERE rn = 1"""

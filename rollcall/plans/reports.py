@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from rollcall.functions.numeric import text_as_number
 from rollcall.operators.grouping import collated_aggregate, collated_totals, running_total, top_k_per_group
 from rollcall.operators.spelling import canonicalize
-from rollcall.plans.cleaning import cleaned
+from rollcall.plans.cleaning import CLEAN_LAYOFFS_SQL, cleaned
+from rollcall.plans.reference_sql import fold
 from rollcall.sources.snapshots import snapshot
 
 MEASURE = "total_laid_off"
@@ -105,9 +106,9 @@ def approx_distinct_companies_by_year(df: DataFrame) -> DataFrame:
     the collated step only sees distinct spellings; the count it returns is
     exact, well inside the allowed estimation error.
     """
-    pairs = df.where(F.col("company").isNotNull()).withColumn("years", F.year("date"))
-    groups = collated_aggregate(pairs.select("company", "years"), ["company"], ["years"])
-    return groups.groupBy("years").agg(F.count(F.lit(1)).cast("bigint").alias("companies"))
+    pairs = df.select("company", F.year("date").alias("years"))
+    groups = collated_aggregate(pairs, ["company"], ["years"])
+    return groups.groupBy("years").agg(F.count("company").cast("bigint").alias("companies"))
 
 
 def approx_layoff_quantiles_by_industry(df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -229,3 +230,71 @@ def distinct_companies_by_year_report(spark: SparkSession, base_dir: str) -> Dat
 
 def layoff_quantiles_by_industry_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx_layoff_quantiles_by_industry(cleaned(spark, base_dir))
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+# Each wraps the cleaning reference SQL as the ``clean`` relation.
+
+_CLEAN = f"WITH clean AS ({CLEAN_LAYOFFS_SQL})"
+
+
+def _total_by_sql(column: str) -> str:
+    return f"""{_CLEAN}
+SELECT min({column}) AS {column}, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM clean GROUP BY {fold(column)}"""
+
+
+def _top_per_year_sql(column: str) -> str:
+    return f"""{_CLEAN},
+ty AS (SELECT min({column}) AS {column}, CAST(year(date) AS INTEGER) AS years,
+              CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+       FROM clean WHERE date IS NOT NULL GROUP BY {fold(column)}, year(date))
+SELECT {column}, years, total_laid_off, CAST(ranking AS INTEGER) AS ranking FROM (
+  SELECT *, dense_rank() OVER (PARTITION BY years ORDER BY total_laid_off DESC NULLS LAST) AS ranking FROM ty)
+WHERE ranking <= 5"""
+
+
+MAXIMA_SQL = f"""{_CLEAN}
+SELECT max(total_laid_off) AS max_total_laid_off, max(percentage_laid_off) AS max_percentage_laid_off FROM clean"""
+
+FULL_SHUTDOWNS_SQL = f"""{_CLEAN}
+SELECT * FROM clean WHERE TRY_CAST(trim(percentage_laid_off, ' ') AS DECIMAL(38,18)) = 1"""
+
+DATE_RANGE_SQL = f"{_CLEAN} SELECT min(date) AS min_date, max(date) AS max_date FROM clean"
+
+TOTAL_BY_COMPANY_SQL = _total_by_sql("company")
+TOTAL_BY_INDUSTRY_SQL = _total_by_sql("industry")
+TOTAL_BY_STAGE_SQL = _total_by_sql("stage")
+
+TOTAL_BY_YEAR_SQL = f"""{_CLEAN}
+SELECT CAST(year(date) AS INTEGER) AS years, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM clean GROUP BY 1"""
+
+TOTAL_BY_MONTH_SQL = f"""{_CLEAN}
+SELECT strftime(date, '%Y-%m') AS month, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM clean WHERE date IS NOT NULL GROUP BY 1"""
+
+ROLLING_TOTAL_SQL = f"""{_CLEAN},
+m AS (SELECT strftime(date, '%Y-%m') AS month, CAST(sum(total_laid_off) AS BIGINT) AS total_off
+      FROM clean WHERE date IS NOT NULL GROUP BY 1)
+SELECT month, total_off, CAST(sum(total_off) OVER (ORDER BY month) AS BIGINT) AS rolling_total FROM m"""
+
+ROLLING_TOTAL_BY_INDUSTRY_SQL = f"""{_CLEAN},
+m AS (SELECT min(industry) AS industry, strftime(date, '%Y-%m') AS month,
+             CAST(sum(total_laid_off) AS BIGINT) AS total_off
+      FROM clean WHERE date IS NOT NULL GROUP BY {fold('industry')}, 2)
+SELECT industry, month, total_off,
+       CAST(sum(total_off) OVER (PARTITION BY industry ORDER BY month) AS BIGINT) AS rolling_total FROM m"""
+
+TOTAL_BY_COMPANY_YEAR_SQL = f"""{_CLEAN}
+SELECT min(company) AS company, CAST(year(date) AS INTEGER) AS years,
+       CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+FROM clean GROUP BY {fold('company')}, year(date)"""
+
+TOP_COMPANIES_PER_YEAR_SQL = _top_per_year_sql("company")
+TOP_INDUSTRIES_PER_YEAR_SQL = _top_per_year_sql("industry")
+
+DISTINCT_COMPANIES_BY_YEAR_SQL = f"""{_CLEAN}
+SELECT CAST(year(date) AS INTEGER) AS years,
+       CAST(count(DISTINCT {fold('company')}) AS BIGINT) AS companies
+FROM clean GROUP BY 1"""

@@ -50,3 +50,14 @@ def two_results_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def salary_by_employee_query(spark: SparkSession, base_dir: str, p_employee_id: int = 1) -> DataFrame:
     return salary_by_employee(spark, tables.salaries(spark, base_dir), p_employee_id)
+
+
+# ------------------------------------------------------------------ reference SQL (DuckDB)
+
+LARGE_SALARIES_SQL = "SELECT * FROM employee_salary WHERE salary >= 50000"
+
+TWO_RESULTS_SQL = """
+SELECT CAST(1 AS INTEGER) AS result_set, * FROM employee_salary WHERE salary >= 50000
+UNION ALL SELECT 2, * FROM employee_salary WHERE salary >= 10000"""
+
+SALARY_BY_EMPLOYEE_SQL = "SELECT salary FROM employee_salary WHERE employee_id = 1"
