@@ -168,3 +168,5 @@ SELECT * FROM employee_demographics
 UNION ALL
 SELECT employee_id, first_name, last_name, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR), CAST(NULL AS DATE)
 FROM first WHERE rn = 1"""
+
+PROPAGATE_THEN_PURGE_SQL = f"SELECT * FROM ({INSERT_PROPAGATE_SQL}) WHERE age < 60 OR age IS NULL"
