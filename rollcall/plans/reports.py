@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.numeric import text_as_number
 from rollcall.operators.grouping import collated_aggregate, collated_totals, running_total, top_k_per_group
+from rollcall.operators.keys import consecutive_ids
 from rollcall.operators.spelling import canonicalize
 from rollcall.plans.cleaning import CLEAN_LAYOFFS_SQL, cleaned
 from rollcall.plans.reference_sql import fold
@@ -298,3 +299,26 @@ DISTINCT_COMPANIES_BY_YEAR_SQL = f"""{_CLEAN}
 SELECT CAST(year(date) AS INTEGER) AS years,
        CAST(count(DISTINCT {fold('company')}) AS BIGINT) AS companies
 FROM clean GROUP BY 1"""
+
+
+# ------------------------------------------------------------------ generated event ids
+
+EVENT_ID_ORDER = [
+    "date", "company", "location", "industry", "total_laid_off",
+    "percentage_laid_off", "stage", "country", "funds_raised_millions",
+]
+
+
+def with_event_ids(df: DataFrame, start: int = 0) -> DataFrame:
+    """Every cleaned row with a consecutive ``event_id`` from ``start + 1``."""
+    order = [F.col(c).asc_nulls_first() for c in EVENT_ID_ORDER]
+    return consecutive_ids(df, order, "event_id", start)
+
+
+def event_ids_report(spark: SparkSession, base_dir: str, start: int = 0) -> DataFrame:
+    return with_event_ids(cleaned(spark, base_dir), start)
+
+
+EVENT_IDS_SQL = f"""{_CLEAN}
+SELECT CAST(row_number() OVER (ORDER BY {", ".join(c + " NULLS FIRST" for c in EVENT_ID_ORDER)}) AS BIGINT) AS event_id, *
+FROM clean"""
