@@ -35,9 +35,9 @@ def deletion_keys(form: Column, min_typo_length: int) -> Column:
     deletions = F.transform(
         positions, lambda i: F.concat(F.substring(form, F.lit(1), i - 1), F.substring(form, i + 1, F.length(form)))
     )
-    return F.when(
-        F.length(form) >= min_typo_length, F.array_union(F.array(F.concat(F.lit("="), form)), deletions)
-    ).otherwise(F.array(F.concat(F.lit("="), form)))
+    return F.when(F.length(form) >= min_typo_length, F.array_union(F.array(form), deletions)).otherwise(
+        F.array(form)
+    )
 
 
 def spelling_clusters(names: DataFrame, column: str, min_typo_length: int = 6) -> DataFrame:

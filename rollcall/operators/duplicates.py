@@ -5,6 +5,10 @@ ignoring case and accents (leading and trailing spaces count) and NULL equal
 to NULL.  Within a group of copies the rows are put in binary order, column
 by column with NULL first, so every choice is deterministic.
 
+Text keys are compared through canonical spellings: the collation is
+evaluated once per distinct spelling (see :mod:`rollcall.operators.spelling`)
+and rows are grouped on the resulting binary keys.
+
 A single group of copies may hold a large share of a table.  Nothing here
 sends a whole group to one task: rows are first counted per distinct raw row
 and per input partition (map-side combined), offsets are computed over those
@@ -20,15 +24,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollcall.functions.text import ci
+from rollcall.operators.spelling import with_canonical_keys
 
 
 def _is_text(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, T.StringType)
 
 
-def _group_keys(df: DataFrame, keys: Sequence[str]):
-    return [ci(k) if _is_text(df, k) else F.col(k) for k in keys]
+def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """``df`` with canonical spellings for its text keys, and the grouping column names."""
+    text = [k for k in keys if _is_text(df, k)]
+    keyed = with_canonical_keys(df, text)
+    return keyed, [f"__k_{k}" if k in text else k for k in keys]
 
 
 def number_copies(
@@ -52,8 +59,9 @@ def number_copies(
         .groupBy(*cols, "__part")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
+    chunks, group_cols = _keyed(chunks, keys)
     w = (
-        Window.partitionBy(*_group_keys(chunks, keys))
+        Window.partitionBy(*group_cols)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col("__part"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -73,9 +81,6 @@ def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order: Sequenc
     cols = df.columns
     keys = list(keys or cols)
     order = list(order or keys + [c for c in cols if c not in keys])
-    smallest = (
-        df.groupBy(*[k.alias(f"__k{i}") for i, k in enumerate(_group_keys(df, keys))])
-        .agg(F.min(F.struct(*order)).alias("__row"))
-        .select("__row.*")
-    )
+    keyed, group_cols = _keyed(df, keys)
+    smallest = keyed.groupBy(*group_cols).agg(F.min(F.struct(*order)).alias("__row")).select("__row.*")
     return smallest.select(*cols)

@@ -10,7 +10,9 @@ planner broadcasts it when its measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import ci
@@ -30,3 +32,72 @@ def canonicalize(df: DataFrame, column: str) -> DataFrame:
     return joined.select(
         *[F.col("__canon").alias(c) if c == column else df[c] for c in df.columns]
     )
+
+
+# Largest dictionary (distinct spellings of one column) that is broadcast to
+# every task; larger ones are joined by shuffle instead.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def spelling_dictionary(
+    df: DataFrame, columns: list[str], derived: Mapping[str, Mapping[str, Callable[[Column], Column]]] | None = None
+) -> DataFrame:
+    """``(column, raw, canonical, derived...)`` for the distinct non-NULL values of several text columns.
+
+    ``derived`` maps a column to named functions of its value; they are
+    evaluated on the distinct values here, once each, instead of on every row.
+
+    One pass collects the distinct values of all columns; the collation is
+    evaluated only on those values, never per row.  The result is
+    checkpointed so its size can be measured before it is used.
+    """
+    from rollcall.session import cut_lineage
+
+    pairs = (
+        df.select(
+            F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), F.col(c).alias("__raw")) for c in columns])).alias("__p")
+        )
+        .select("__p.*")
+        .where(F.col("__raw").isNotNull())
+        .distinct()
+    )
+    classes = pairs.groupBy(F.col("__col").alias("__ccol"), ci("__raw").alias("__key")).agg(
+        F.min("__raw").alias("__canon")
+    )
+    joined = pairs.join(classes, (F.col("__col") == F.col("__ccol")) & (ci(F.col("__raw")) == F.col("__key")))
+    extra = []
+    for c, fns in (derived or {}).items():
+        for name, fn in fns.items():
+            extra.append(F.when(F.col("__col") == c, fn(F.col("__raw"))).alias(name))
+    return cut_lineage(joined.select("__col", "__raw", "__canon", *extra))
+
+
+def with_canonical_keys(
+    df: DataFrame,
+    columns: list[str],
+    prefix: str = "__k_",
+    derived: Mapping[str, Mapping[str, Callable[[Column], Column]]] | None = None,
+) -> DataFrame:
+    """Add ``prefix + c`` holding the canonical spelling of each text column ``c``.
+
+    Rows equal ignoring case and accents get binary-equal keys, so later
+    grouping, sorting and joining on them is plain hash and byte comparison.
+    Each column's dictionary is broadcast when it has at most
+    ``BROADCAST_MAX_ROWS`` entries (measured, not estimated) and shuffled
+    otherwise.  ``derived`` adds named functions of a column's value, computed
+    once per distinct value (see :func:`spelling_dictionary`).
+    """
+    if not columns:
+        return df
+    derived = derived or {}
+    dictionary = spelling_dictionary(df, columns, derived)
+    sizes = {r["__col"]: r["count"] for r in dictionary.groupBy("__col").count().collect()}
+    out = df
+    for c in columns:
+        part = dictionary.where(F.col("__col") == c).select(
+            F.col("__raw").alias(f"__v_{c}"), F.col("__canon").alias(prefix + c), *derived.get(c, {}).keys()
+        )
+        if sizes.get(c, 0) <= BROADCAST_MAX_ROWS:
+            part = F.broadcast(part)
+        out = out.join(part, out[c] == part[f"__v_{c}"], "left").drop(f"__v_{c}")
+    return out
