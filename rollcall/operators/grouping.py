@@ -4,7 +4,8 @@ Grouping directly on a collated key makes Spark plan a sort-based aggregate.
 Every helper here therefore aggregates twice: first on the raw (binary) key
 values with hash aggregation and map-side combining, which collapses a hot key
 to one row per task before anything is shuffled, then on the collated key over
-that much smaller result.  The second step also reports the binary-smallest
+that much smaller result, hash-partitioned on the collated key so the merge
+runs once per group.  The second step also reports the binary-smallest
 spelling of each group.
 """
 
@@ -36,14 +37,20 @@ def collated_aggregate(
     the partial columns per collated group.  Each text key is reported as its
     group's binary-smallest spelling; all-NULL keys form one group.
     """
-    partial = dict(partial or {})
-    final = dict(final or {})
+    # A row count always rides along: it keeps the raw-spelling aggregate in
+    # the plan, which the optimizer would otherwise fold into the collated one.
+    partial = {"__rows": F.count(F.lit(1)), **dict(partial or {})}
+    final = {**dict(final or {})}
+    final_with_rows = {"__rows_total": F.sum("__rows"), **final}
     keys = [*text_keys, *plain_keys]
-    pre = df.groupBy(*keys).agg(*[e.alias(n) for n, e in partial.items()]) if partial else (
-        df.select(*keys).distinct()
+    pre = df.groupBy(*keys).agg(*[e.alias(n) for n, e in partial.items()])
+    collated = [ci(k) for k in text_keys]
+    # Hash-partitioning on the collated key first means the merge runs once,
+    # after one shuffle, instead of sorting under the collation on both sides.
+    grouped = pre.repartition(*collated, *plain_keys).groupBy(
+        *[c.alias(_ci_name(k)) for c, k in zip(collated, text_keys)], *plain_keys
     )
-    grouped = pre.groupBy(*[ci(k).alias(_ci_name(k)) for k in text_keys], *plain_keys)
-    aggs = [F.min(k).alias(k) for k in text_keys] + [e.alias(n) for n, e in final.items()]
+    aggs = [F.min(k).alias(k) for k in text_keys] + [e.alias(n) for n, e in final_with_rows.items()]
     return grouped.agg(*aggs).select(*keys, *final.keys())
 
 

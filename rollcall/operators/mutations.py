@@ -53,6 +53,7 @@ def backfill(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
         df.where(F.col(column).isNotNull() & has_keys)
         .groupBy(*keys)
         .agg(F.min(column).alias("__donor"))
+        .repartition(*[ci(k) for k in keys])
         .groupBy(*[ci(k).alias(n) for k, n in zip(keys, key_names)])
         .agg(F.min("__donor").alias("__donor"))
     )

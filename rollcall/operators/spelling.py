@@ -20,8 +20,20 @@ from rollcall.functions.text import ci
 
 def spelling_map(df: DataFrame, column: str) -> DataFrame:
     """``(raw, canonical)`` for every distinct non-NULL value of ``column``."""
-    raw = df.select(F.col(column).alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
-    groups = raw.groupBy(ci("__raw").alias("__key")).agg(F.min("__raw").alias("__canon"))
+    raw = (
+        df.select(F.col(column).alias("__raw"))
+        .where(F.col("__raw").isNotNull())
+        .groupBy("__raw")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    # Summing the counts keeps the distinct step below: without it the
+    # optimizer would fold the distinct into the collated aggregate, which
+    # would then compare every row under the collation.
+    groups = (
+        raw.repartition(ci("__raw"))
+        .groupBy(ci("__raw").alias("__key"))
+        .agg(F.min("__raw").alias("__canon"), F.sum("__n").alias("__rows"))
+    )
     return raw.join(groups, ci(raw["__raw"]) == groups["__key"]).select("__raw", "__canon")
 
 
@@ -59,10 +71,13 @@ def spelling_dictionary(
         )
         .select("__p.*")
         .where(F.col("__raw").isNotNull())
-        .distinct()
+        .groupBy("__col", "__raw")
+        .agg(F.count(F.lit(1)).alias("__n"))
     )
-    classes = pairs.groupBy(F.col("__col").alias("__ccol"), ci("__raw").alias("__key")).agg(
-        F.min("__raw").alias("__canon")
+    # The row count is carried into the collated step so that the optimizer
+    # keeps the distinct below it; the collation then sees distinct values only.
+    classes = pairs.repartition("__col", ci("__raw")).groupBy(F.col("__col").alias("__ccol"), ci("__raw").alias("__key")).agg(
+        F.min("__raw").alias("__canon"), F.sum("__n").alias("__rows")
     )
     joined = pairs.join(classes, (F.col("__col") == F.col("__ccol")) & (ci(F.col("__raw")) == F.col("__key")))
     extra = []

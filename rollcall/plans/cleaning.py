@@ -209,6 +209,7 @@ def backfill_preview(spark: SparkSession, base_dir: str) -> DataFrame:
         raw.where(F.col("industry").isNotNull())
         .groupBy(*keys, "industry")
         .agg(F.count(F.lit(1)).alias("__n"))
+        .repartition(ci("company"), ci("location"), "industry")
         .groupBy(ci("company").alias("__cc"), ci("location").alias("__cl"), "industry")
         .agg(F.min("company").alias("__dc"), F.min("location").alias("__dl"), F.sum("__n").alias("__donors"))
         .withColumnRenamed("industry", "donor_industry")
@@ -261,8 +262,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
     counts = raw.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in checks)
     per_check = counts.selectExpr(f"stack({len(checks)}, {stack}) AS (check, violations)")
+    text = [c for c in LAYOFF_COLUMNS if c not in ("total_laid_off", "funds_raised_millions")]
     surplus = (
-        raw.groupBy(*[ci(c) if c not in ("total_laid_off", "funds_raised_millions") else F.col(c) for c in LAYOFF_COLUMNS])
+        with_canonical_keys(raw.select(*LAYOFF_COLUMNS), text)
+        .groupBy(*[f"__k_{c}" if c in text else c for c in LAYOFF_COLUMNS])
         .agg(F.count(F.lit(1)).alias("__n"))
         .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("violations"))
         .select(F.lit("surplus_copies").alias("check"), "violations")
