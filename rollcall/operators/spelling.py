@@ -39,11 +39,8 @@ def spelling_map(df: DataFrame, column: str) -> DataFrame:
 
 def canonicalize(df: DataFrame, column: str) -> DataFrame:
     """Replace ``column`` by its canonical spelling; NULL stays NULL."""
-    mapping = spelling_map(df, column)
-    joined = df.join(mapping, df[column].eqNullSafe(mapping["__raw"]), "left")
-    return joined.select(
-        *[F.col("__canon").alias(c) if c == column else df[c] for c in df.columns]
-    )
+    keyed = with_canonical_keys(df, [column], prefix="__canon_")
+    return keyed.select(*[F.col(f"__canon_{c}").alias(c) if c == column else F.col(c) for c in df.columns])
 
 
 # Largest dictionary (distinct spellings of one column) that is broadcast to
