@@ -43,9 +43,9 @@ def canonicalize(df: DataFrame, column: str) -> DataFrame:
     return keyed.select(*[F.col(f"__canon_{c}").alias(c) if c == column else F.col(c) for c in df.columns])
 
 
-# Largest dictionary (distinct spellings of one column) that is broadcast to
-# every task; larger ones are joined by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dictionary (distinct spellings of one column, in bytes of text) that
+# is broadcast to every task; larger ones are joined by shuffle instead.
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def spelling_dictionary(
@@ -94,22 +94,25 @@ def with_canonical_keys(
 
     Rows equal ignoring case and accents get binary-equal keys, so later
     grouping, sorting and joining on them is plain hash and byte comparison.
-    Each column's dictionary is broadcast when it has at most
-    ``BROADCAST_MAX_ROWS`` entries (measured, not estimated) and shuffled
-    otherwise.  ``derived`` adds named functions of a column's value, computed
-    once per distinct value (see :func:`spelling_dictionary`).
+    Each column's dictionary is broadcast when its measured text size is at
+    most ``BROADCAST_MAX_BYTES`` and joined by shuffle otherwise.
+    ``derived`` adds named functions of a column's value, computed once per
+    distinct value (see :func:`spelling_dictionary`).
     """
     if not columns:
         return df
     derived = derived or {}
     dictionary = spelling_dictionary(df, columns, derived)
-    sizes = {r["__col"]: r["count"] for r in dictionary.groupBy("__col").count().collect()}
+    measured = dictionary.groupBy("__col").agg(
+        F.sum(F.octet_length("__raw") + F.octet_length("__canon") + F.lit(16)).alias("__bytes")
+    )
+    sizes = {r["__col"]: r["__bytes"] for r in measured.collect()}
     out = df
     for c in columns:
         part = dictionary.where(F.col("__col") == c).select(
             F.col("__raw").alias(f"__v_{c}"), F.col("__canon").alias(prefix + c), *derived.get(c, {}).keys()
         )
-        if sizes.get(c, 0) <= BROADCAST_MAX_ROWS:
+        if sizes.get(c, 0) <= BROADCAST_MAX_BYTES:
             part = F.broadcast(part)
         out = out.join(part, out[c] == part[f"__v_{c}"], "left").drop(f"__v_{c}")
     return out

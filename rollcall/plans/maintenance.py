@@ -41,6 +41,24 @@ def session_snapshot(df: DataFrame, name: str) -> DataFrame:
     return snap
 
 
+def create_session_table(spark: SparkSession, name: str, schema) -> DataFrame:
+    """``CREATE TEMPORARY TABLE name (...)``: an empty, typed, session-scoped table."""
+    empty = spark.createDataFrame([], schema)
+    empty.createOrReplaceTempView(name)
+    return empty
+
+
+def insert_into_session_table(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """``INSERT INTO name ...``: append rows by column name, missing columns NULL.
+
+    The appended table is materialised, so it stays what it was even if the
+    inserted rows' source changes later.
+    """
+    current = spark.table(name)
+    appended = current.unionByName(rows.select(*[c for c in rows.columns if c in current.columns]), allowMissingColumns=True)
+    return session_snapshot(appended.select(*current.columns), name)
+
+
 def salary_over_snapshot(spark: SparkSession, base_dir: str, floor: int = 50000) -> DataFrame:
     sal = tables.salaries(spark, base_dir).where(F.col("salary") >= floor)
     return session_snapshot(sal, "salary_over_50k")

@@ -144,3 +144,17 @@ def test_spelling_clusters_match_brute_force(spark):
     assert got == want
     assert got["Bold"] != got["Bolt"]
     assert got["Harowgate Logistics"] == got["Harrowgate Logistics"]
+
+
+def test_dictionaries_too_large_to_broadcast_give_the_same_copies(spark, small, monkeypatch):
+    from reference import normalized
+
+    from rollcall.operators import spelling
+    from rollcall.plans import cleaning
+
+    broadcast = cleaning.cleaned(spark, small).collect()
+    monkeypatch.setattr(spelling, "BROADCAST_MAX_BYTES", 0)
+    shuffled_df = cleaning.cleaned(spark, small)
+    plan = shuffled_df._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan.split("SortAggregate")[-1] or "SortMergeJoin" in plan
+    assert normalized(shuffled_df.collect()) == normalized(broadcast)
