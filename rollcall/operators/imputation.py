@@ -36,13 +36,16 @@ def with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("__tokens", F.concat(words, fields)).drop("__folded")
 
 
+def _featurizer() -> HashingTF:
+    return HashingTF(inputCol="__tokens", outputCol="__features", numFeatures=NUM_FEATURES)
+
+
 def train(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
-    """Fit the model on rows with a known industry."""
-    indexer = StringIndexer(inputCol="industry", outputCol="__label", handleInvalid="skip")
+    """Fit label indexing and the classifier on rows with a known industry."""
     pipeline = Pipeline(
         stages=[
-            indexer,
-            HashingTF(inputCol="__tokens", outputCol="__features", numFeatures=NUM_FEATURES),
+            StringIndexer(inputCol="industry", outputCol="__label"),
+            _featurizer(),
             NaiveBayes(featuresCol="__features", labelCol="__label", smoothing=smoothing, modelType="multinomial",
                        predictionCol="__prediction", probabilityCol="__probability", rawPredictionCol="__raw"),
         ]
@@ -51,10 +54,14 @@ def train(labelled: DataFrame, smoothing: float = 1.0) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``predicted_industry`` and the model's ``confidence``."""
-    labels = model.stages[0].labelsArray[0]
-    scored = model.transform(with_tokens(rows))
-    to_name = IndexToString(inputCol="__prediction", outputCol="predicted_industry", labels=labels)
+    """``rows`` with ``predicted_industry`` and the model's ``confidence``.
+
+    Only the featurizer and the classifier are applied: the label indexer
+    would drop rows whose industry is unknown, which are the ones to predict.
+    """
+    indexer, classifier = model.stages[0], model.stages[2]
+    scored = classifier.transform(_featurizer().transform(with_tokens(rows)))
+    to_name = IndexToString(inputCol="__prediction", outputCol="predicted_industry", labels=indexer.labelsArray[0])
     out = to_name.transform(scored)
     confidence = F.array_max(vector_to_array(F.col("__probability")))
     return out.select(*rows.columns, "predicted_industry", confidence.alias("confidence"))

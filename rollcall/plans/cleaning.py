@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.functions.dates import MDY_SHAPE, parse_mdy
+from rollcall.functions.dates import parse_mdy
 from rollcall.functions.text import blank_to_null, ci, ci_equals, ci_startswith, strip_trailing
 from rollcall.operators.duplicates import number_copies
 from rollcall.operators.grouping import collated_aggregate, collated_distinct
@@ -278,14 +278,6 @@ def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return snapshot(quality_report(tables.layoffs(spark, base_dir)), "layoffs_quality_report")
 
 
-__all__ = [
-    "MDY_SHAPE",
-    "clean_layoffs",
-    "cleaned",
-    "standardize",
-]
-
-
 def spot_check_company_default(spark: SparkSession, base_dir: str) -> DataFrame:
     """All raw rows of the feed's largest company, matched ignoring case and accents."""
     return spot_check_company(spark, base_dir, "Harrowgate Logistics")

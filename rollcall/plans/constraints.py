@@ -81,7 +81,6 @@ def loaded_table(spark: SparkSession, name: str, database: str = "parks_and_recr
     return spark.table(f"{database}.{name}")
 
 
-__all__ = ["EMPLOYEE_RULES", "key_check", "length_check", "load_employee_tables", "not_null_check"]
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -17,3 +17,14 @@ def test_held_out_companies_beat_the_majority_class(spark, data_root):
     baseline = test.select(F.avg((F.col("industry") == majority).cast("double"))).first()[0]
     assert accuracy > 0.3
     assert accuracy > 3 * baseline
+
+
+def test_every_unknown_industry_gets_a_prediction(spark, data_root):
+    from rollcall.plans import companies
+
+    base = f"{data_root}/sf0.01"
+    unknown = cleaning.cleaned(spark, base).where(F.col("industry").isNull()).count()
+    predicted = companies.industry_imputation(spark, base)
+    assert unknown > 0
+    assert predicted.count() == unknown
+    assert predicted.where(F.col("predicted_industry").isNull()).count() == 0
