@@ -31,10 +31,10 @@ def _is_text(df: DataFrame, c: str) -> bool:
     return isinstance(df.schema[c].dataType, T.StringType)
 
 
-def _keyed(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+def _keyed(df: DataFrame, keys: Sequence[str], source: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
     """``df`` with canonical spellings for its text keys, and the grouping column names."""
     text = [k for k in keys if _is_text(df, k)]
-    keyed = with_canonical_keys(df, text)
+    keyed = with_canonical_keys(df, text, source=source)
     return keyed, [f"__k_{k}" if k in text else k for k in keys]
 
 
@@ -59,7 +59,7 @@ def number_copies(
         .groupBy(*cols, "__part")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
-    chunks, group_cols = _keyed(chunks, keys)
+    chunks, group_cols = _keyed(chunks, keys, source=df)
     w = (
         Window.partitionBy(*group_cols)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order], F.col("__part"))

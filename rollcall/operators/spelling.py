@@ -89,6 +89,7 @@ def with_canonical_keys(
     columns: list[str],
     prefix: str = "__k_",
     derived: Mapping[str, Mapping[str, Callable[[Column], Column]]] | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` holding the canonical spelling of each text column ``c``.
 
@@ -97,12 +98,13 @@ def with_canonical_keys(
     Each column's dictionary is broadcast when its measured text size is at
     most ``BROADCAST_MAX_BYTES`` and joined by shuffle otherwise.
     ``derived`` adds named functions of a column's value, computed once per
-    distinct value (see :func:`spelling_dictionary`).
+    distinct value (see :func:`spelling_dictionary`).  ``source`` names a
+    cheaper DataFrame holding the same values to build the dictionaries from.
     """
     if not columns:
         return df
     derived = derived or {}
-    dictionary = spelling_dictionary(df, columns, derived)
+    dictionary = spelling_dictionary(source if source is not None else df, columns, derived)
     measured = dictionary.groupBy("__col").agg(
         F.sum(F.octet_length("__raw") + F.octet_length("__canon") + F.lit(16)).alias("__bytes")
     )
