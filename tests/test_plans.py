@@ -31,3 +31,15 @@ def test_filter_and_projection_reach_the_scan(spark, small):
 def test_running_total_by_gender_has_no_unpartitioned_window(spark, small):
     text = plan(employees.salary_running_total_by_gender(spark, small))
     assert "SinglePartition" not in text
+
+
+def test_rank_by_gender_has_no_unpartitioned_window(spark, small):
+    text = plan(employees.salary_rank_by_gender(spark, small))
+    assert "SinglePartition" not in text
+    assert "CartesianProduct" not in text
+
+
+def test_consecutive_ids_join_rows_to_broadcast_range_offsets(spark, small):
+    text = plan(reports.event_ids_report(spark, small))
+    assert "BroadcastHashJoin" in text
+    assert "CartesianProduct" not in text
