@@ -38,9 +38,16 @@ def spelling_map(df: DataFrame, column: str) -> DataFrame:
 
 
 def canonicalize(df: DataFrame, column: str) -> DataFrame:
-    """Replace ``column`` by its canonical spelling; NULL stays NULL."""
-    keyed = with_canonical_keys(df, [column], prefix="__canon_")
-    return keyed.select(*[F.col(f"__canon_{c}").alias(c) if c == column else F.col(c) for c in df.columns])
+    """Replace ``column`` by its canonical spelling; NULL stays NULL.
+
+    The map is joined lazily, so ``df`` is computed once, inside the same
+    plan; adaptive execution broadcasts the map when its runtime size is
+    small.  For inputs that are cheap to scan twice, prefer
+    :func:`with_canonical_keys`, whose dictionaries are measured up front.
+    """
+    mapping = spelling_map(df, column)
+    joined = df.join(mapping, df[column] == mapping["__raw"], "left")
+    return joined.select(*[F.col("__canon").alias(c) if c == column else df[c] for c in df.columns])
 
 
 # Largest dictionary (distinct spellings of one column, in bytes of text) that
