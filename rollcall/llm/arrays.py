@@ -18,7 +18,7 @@ MASK = (1 << 64) - 1
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 #: Texts are handled in runs of about this many bytes, which bounds a worker's memory.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 18
 
 
 @dataclass
@@ -156,3 +156,19 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Which of ``size`` positions lie in at least one half-open span."""
     steps = np.bincount(starts, minlength=size + 1)[: size + 1] - np.bincount(ends, minlength=size + 1)[: size + 1]
     return np.cumsum(steps)[:size] > 0
+
+
+def forest(n: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``n`` nodes the smallest one that it is linked to over any number of links."""
+    root = np.arange(n)
+    for a, b in links:
+        while True:
+            x, y = root[a], root[b]
+            apart = x != y
+            if not apart.any():
+                break
+            a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+            np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+            while (root[root] != root).any():
+                root = root[root]
+    return root

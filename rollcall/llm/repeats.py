@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from rollcall.llm import arrays
+from rollcall.sources.snapshots import snapshot
 
 #: Packed columns of stretches on their way to the part that compares them.
 _PACKED = {"name": np.uint64, "span": np.uint64, "doc": np.int64, "start": np.int32, "size": np.int32, "flag": np.uint8}
@@ -160,7 +161,7 @@ def _spread(doc: np.ndarray, answers: dict[str, np.ndarray]) -> tuple[np.ndarray
 def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[DataFrame, DataFrame]:
     """Documents by part, and packed spans of windows that repeat (``start`` up to ``start + size`` inclusive are window starts).
 
-    docs has doc_id long and text string. The answers are checkpointed, since both later steps read them.
+    docs has doc_id long and text string. The answers are written to the shared folder, since later steps read them again.
     """
     earlier = windows.earlier
 
@@ -202,19 +203,25 @@ def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[Dat
         return _answer(table, earlier, parts)
 
     def answered(marks: DataFrame) -> DataFrame:
-        return marks.groupBy("part").applyInArrow(answer, ANSWERS).checkpoint()
+        return snapshot(in_parts(marks, parts).groupBy("part").applyInArrow(answer, ANSWERS), "repeats")
 
     docs = docs.select("doc_id", "text")
     home = by_part(docs, parts)
     whole = answered(docs.mapInArrow(stretches, MARKS))
-    single = answered(home.groupBy("part").cogroup(whole.groupBy("part")).applyInArrow(open_windows, MARKS))
+    single = answered(home.groupBy("part").cogroup(in_parts(whole, parts).groupBy("part")).applyInArrow(open_windows, MARKS))
     return home, whole.unionAll(single)
 
 
 def by_part(docs: DataFrame, parts: int) -> DataFrame:
     """Documents with the number of the part that answers about them are sent to."""
     doc = F.coalesce("doc_id", F.lit(NO_ID))
-    return docs.withColumn("part", F.pmod(doc.bitwiseXOR(F.shiftright(doc, 11)).bitwiseXOR(F.shiftright(doc, 23)), F.lit(parts)).cast("int"))
+    part = F.pmod(doc.bitwiseXOR(F.shiftright(doc, 11)).bitwiseXOR(F.shiftright(doc, 23)), F.lit(parts)).cast("int")
+    return in_parts(docs.withColumn("part", part), parts)
+
+
+def in_parts(rows: DataFrame, parts: int) -> DataFrame:
+    """Deal rows out by part. The number of partitions is given, as packed rows take more work than their size suggests."""
+    return rows.repartition(parts // 2, "part")
 
 
 def remove_windows(docs: DataFrame, windows: Windows, parts: int, finish: Callable[[pa.Table, Callable], pa.Table], schema: str) -> DataFrame:
@@ -237,7 +244,7 @@ def remove_windows(docs: DataFrame, windows: Windows, parts: int, finish: Callab
 
         return finish(left, removed)
 
-    return home.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(apply, schema)
+    return home.groupBy("part").cogroup(in_parts(spans, parts).groupBy("part")).applyInArrow(apply, schema)
 
 
 def part_count(docs: DataFrame) -> int:
