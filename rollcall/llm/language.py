@@ -37,8 +37,10 @@ class LanguageModel:
 
 def codewords(n: int) -> np.ndarray:
     """Codewords of +1 and -1: every way to part up to five languages in two, else random ones with about ten bits a doubling."""
+    if n < 2:
+        return np.ones((n, 0))
     if n <= 5:
-        bits = [[1] + [1 if column >> k & 1 else -1 for k in range(n - 1)] for column in range(2 ** max(0, n - 1) - 1)]
+        bits = [[1] + [1 if column >> k & 1 else -1 for k in range(n - 1)] for column in range(2 ** (n - 1) - 1)]
         return np.array(bits, np.float64).reshape(-1, n).T
     random = np.random.default_rng(n)
     codes = random.choice([-1.0, 1.0], (n, 10 * int(np.ceil(np.log2(n)))))

@@ -193,6 +193,8 @@ def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[Dat
             parsed = windows.parse(texts)
             first = parsed.offsets[row] + answers["start"][answer]
             end = first + answers["size"][answer] + 1
+            fits = end + windows.length - 1 <= parsed.offsets[row + 1]  # else it is another text's with the same doc_id
+            row, first, end = row[fits], first[fits], end[fits]
             at = arrays.spans_to_positions(first, end)
             row = np.repeat(row, end - first)
             name = parsed.names(at, at + windows.length)
@@ -240,7 +242,9 @@ def remove_windows(docs: DataFrame, windows: Windows, parts: int, finish: Callab
         def removed(texts: arrays.Texts, offsets: np.ndarray) -> np.ndarray:
             row, answer = _spread(ids[texts.first : texts.first + len(texts)], answers)
             start = offsets[row] + answers["start"][answer]
-            return arrays.covered(start, start + answers["size"][answer] + windows.length, int(offsets[-1]))
+            end = start + answers["size"][answer] + windows.length
+            fits = end <= offsets[row + 1]
+            return arrays.covered(start[fits], end[fits], int(offsets[-1]))
 
         return finish(left, removed)
 
