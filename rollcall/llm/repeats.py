@@ -223,7 +223,7 @@ def by_part(docs: DataFrame, parts: int) -> DataFrame:
 
 def in_parts(rows: DataFrame, parts: int) -> DataFrame:
     """Deal rows out by part. The number of partitions is given, as packed rows take more work than their size suggests."""
-    return rows.repartition(parts // 2, "part")
+    return rows.repartition(2 * parts // 3, "part")
 
 
 def remove_windows(docs: DataFrame, windows: Windows, parts: int, finish: Callable[[pa.Table, Callable], pa.Table], schema: str) -> DataFrame:
@@ -252,5 +252,8 @@ def remove_windows(docs: DataFrame, windows: Windows, parts: int, finish: Callab
 
 
 def part_count(docs: DataFrame) -> int:
-    """Parts for packed names and texts: about two for each shuffle partition, an odd number, so that parts spread evenly."""
-    return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    """Parts for packed names and texts, an odd number.
+
+    Three for two shuffle partitions spread evenly enough; packed rows between parts grow with their square.
+    """
+    return 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) // 2 | 1

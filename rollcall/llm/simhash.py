@@ -138,7 +138,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         a, b = np.concatenate(ends, axis=1).view(np.int64)
         return pa.table({"a": a, "b": b})
 
-    dealt = prints.select("print").mapInArrow(postings, "part int, triple int, prints binary").repartition(parts // 2, "part")
+    dealt = prints.select("print").mapInArrow(postings, "part int, triple int, prints binary").repartition(2 * parts // 3, "part")
     return dealt.groupBy("part").applyInArrow(join, "a long, b long")
 
 
