@@ -108,7 +108,8 @@ def age_stats_by_gender(spark: SparkSession, base_dir: str) -> DataFrame:
 def by_gender_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """All rows ordered by gender (ignoring case and accents), then age, NULL first."""
     dem = tables.demographics(spark, base_dir)
-    return dem.orderBy(ci("gender").asc_nulls_first(), F.col("age").asc_nulls_first())
+    # The employee number breaks ties, so that one gender and age sort in many tasks.
+    return dem.orderBy(ci("gender").asc_nulls_first(), F.col("age").asc_nulls_first(), "employee_id")
 
 
 def gender_avg_age_over(spark: SparkSession, base_dir: str, threshold: int = 40) -> DataFrame:
@@ -308,7 +309,7 @@ def labels_union(spark: SparkSession, base_dir: str) -> DataFrame:
 def first_name_lengths(spark: SparkSession, base_dir: str) -> DataFrame:
     dem = tables.demographics(spark, base_dir)
     return dem.select("employee_id", "first_name", byte_length("first_name").alias("name_length")).orderBy(
-        F.col("name_length").asc_nulls_first()
+        F.col("name_length").asc_nulls_first(), "employee_id"
     )
 
 

@@ -64,6 +64,35 @@ def salary_over_snapshot(spark: SparkSession, base_dir: str, floor: int = 50000)
     return session_snapshot(sal, "salary_over_50k")
 
 
+def session_staff_directory(
+    spark: SparkSession, base_dir: str, name: str = "staff_directory", max_chars: int = 50
+) -> DataFrame:
+    """A session table of staff, declared empty and filled by two inserts, then read back.
+
+    First every pay row is inserted, then number and names of the employees without one, whose
+    occupation stays NULL.  Rows with a text over ``max_chars`` code points are set aside in the
+    view ``<name>_set_aside``; an employee whose pay rows are all there gets no second row.
+    """
+    create_session_table(spark, name, "employee_id bigint, first_name string, last_name string, occupation string")
+    pay, people = tables.salaries(spark, base_dir), tables.demographics(spark, base_dir)
+    full = pay.select("employee_id", "first_name", "last_name", "occupation")
+    partial = people.join(pay.select("employee_id"), "employee_id", "left_anti").select("employee_id", "first_name", "last_name")
+    fits = lambda rows: F.coalesce(F.greatest(*(F.coalesce(F.length(c), F.lit(0)) for c in rows.columns[1:])) <= max_chars, F.lit(True))
+    for rows in (full, partial):
+        insert_into_session_table(spark, name, rows.where(fits(rows)))
+    aside = full.where(~fits(full)).unionByName(partial.where(~fits(partial)), allowMissingColumns=True)
+    aside.createOrReplaceTempView(f"{name}_set_aside")
+    return spark.table(name)
+
+
+SESSION_STAFF_DIRECTORY_SQL = """
+SELECT employee_id, first_name, last_name, occupation FROM employee_salary
+WHERE coalesce(length(first_name), 0) <= 50 AND coalesce(length(last_name), 0) <= 50 AND coalesce(length(occupation), 0) <= 50
+UNION ALL SELECT employee_id, first_name, last_name, NULL FROM employee_demographics
+WHERE employee_id NOT IN (SELECT employee_id FROM employee_salary)
+  AND coalesce(length(first_name), 0) <= 50 AND coalesce(length(last_name), 0) <= 50"""
+
+
 # ------------------------------------------------------------------ retention
 
 

@@ -8,10 +8,11 @@ stage group ignoring case and accents and show the binary-smallest spelling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.numeric import text_as_number
+from rollcall.functions.text import ci
 from rollcall.operators.grouping import collated_aggregate, collated_totals, running_total, top_k_per_group
 from rollcall.operators.keys import consecutive_ids
 from rollcall.operators.spelling import canonicalize
@@ -32,9 +33,10 @@ def maxima(df: DataFrame) -> DataFrame:
 
 def full_shutdowns(df: DataFrame) -> DataFrame:
     """Rows where the whole company was laid off, best funded first."""
-    return df.where(text_as_number("percentage_laid_off") == 1).orderBy(
-        F.col("funds_raised_millions").desc_nulls_last()
-    )
+    shutdowns = df.where(text_as_number("percentage_laid_off") == 1)
+    # The other columns break ties, so that rows of equal or unknown funds sort in many tasks.
+    ties = [c for c in shutdowns.columns if c != "funds_raised_millions"]
+    return shutdowns.orderBy(F.col("funds_raised_millions").desc_nulls_last(), *ties)
 
 
 def date_range(df: DataFrame) -> DataFrame:
@@ -76,10 +78,39 @@ def rolling_total(df: DataFrame) -> DataFrame:
 
 
 def rolling_total_by_industry(df: DataFrame) -> DataFrame:
-    monthly = _monthly(df, "total_off", ["industry"])
-    return running_total(monthly, "month", "total_off", "rolling_total", ["industry"]).select(
-        "industry", "month", "total_off", "rolling_total"
+    """Monthly totals per industry and their running sum.
+
+    An industry may be spelled differently from month to month: equal spellings share one running sum
+    and show the smallest of them all. The windows see one row per industry and month.
+    """
+    industry = Window.partitionBy(ci("industry"))
+    monthly = _monthly(df, "total_off", ["industry"]).withColumn("shown", F.min("industry").over(industry))
+    rolling = F.sum("total_off").over(industry.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    return monthly.select(F.col("shown").alias("industry"), "month", "total_off", rolling.cast("bigint").alias("rolling_total"))
+
+
+def company_layoff_waves(df: DataFrame, gap_days: int = 30) -> DataFrame:
+    """Waves of each company's layoff reports: a report more than ``gap_days`` after the one before begins a new wave.
+
+    Rows without company or date are left out. The windows see one row per company and day.
+    """
+    known = canonicalize(df.where("company IS NOT NULL AND date IS NOT NULL").select("company", "date", MEASURE), "company")
+    days = known.groupBy("company", "date").agg(F.count("*").alias("reports"), F.sum(MEASURE).alias(MEASURE))
+    in_order = Window.partitionBy("company").orderBy("date")
+    begins = F.coalesce(F.datediff("date", F.lag("date").over(in_order)) > gap_days, F.lit(True))
+    waves = days.withColumn("begins", begins).withColumn("wave", F.sum(F.col("begins").cast("int")).over(in_order).cast("int"))
+    waves = waves.groupBy("company", "wave").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.sum("reports").alias("reports"),
+        F.sum(MEASURE).cast("bigint").alias(MEASURE),
     )
+    before = F.lag("last_date").over(Window.partitionBy("company").orderBy("wave"))
+    return waves.withColumn("days_since_previous", F.datediff("first_date", before))
+
+
+def company_layoff_waves_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return company_layoff_waves(cleaned(spark, base_dir))
 
 
 def total_by_company_year(df: DataFrame) -> DataFrame:
@@ -281,11 +312,23 @@ m AS (SELECT strftime(date, '%Y-%m') AS month, CAST(sum(total_laid_off) AS BIGIN
 SELECT month, total_off, CAST(sum(total_off) OVER (ORDER BY month) AS BIGINT) AS rolling_total FROM m"""
 
 ROLLING_TOTAL_BY_INDUSTRY_SQL = f"""{_CLEAN},
-m AS (SELECT min(industry) AS industry, strftime(date, '%Y-%m') AS month,
+m AS (SELECT min(industry) AS industry, {fold('industry')} AS folded, strftime(date, '%Y-%m') AS month,
              CAST(sum(total_laid_off) AS BIGINT) AS total_off
-      FROM clean WHERE date IS NOT NULL GROUP BY {fold('industry')}, 2)
-SELECT industry, month, total_off,
-       CAST(sum(total_off) OVER (PARTITION BY industry ORDER BY month) AS BIGINT) AS rolling_total FROM m"""
+      FROM clean WHERE date IS NOT NULL GROUP BY 2, 3)
+SELECT min(industry) OVER (PARTITION BY folded) AS industry, month, total_off,
+       CAST(sum(total_off) OVER (PARTITION BY folded ORDER BY month) AS BIGINT) AS rolling_total FROM m"""
+
+COMPANY_LAYOFF_WAVES_SQL = f"""{_CLEAN},
+named AS (SELECT min(company) OVER (PARTITION BY {fold('company')}) AS company, date, total_laid_off
+          FROM clean WHERE company IS NOT NULL AND date IS NOT NULL),
+gaps AS (SELECT *, date - lag(date) OVER (PARTITION BY company ORDER BY date) AS gap FROM named),
+numbered AS (SELECT *, sum(CASE WHEN gap <= 30 THEN 0 ELSE 1 END)
+                         OVER (PARTITION BY company ORDER BY date ROWS UNBOUNDED PRECEDING) AS wave FROM gaps),
+waves AS (SELECT company, CAST(wave AS INTEGER) AS wave, min(date) AS first_date, max(date) AS last_date,
+                 count(*) AS reports, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off
+          FROM numbered GROUP BY company, wave)
+SELECT *, CAST(first_date - lag(last_date) OVER (PARTITION BY company ORDER BY wave) AS INTEGER) AS days_since_previous
+FROM waves"""
 
 TOTAL_BY_COMPANY_YEAR_SQL = f"""{_CLEAN}
 SELECT min(company) AS company, CAST(year(date) AS INTEGER) AS years,

@@ -108,42 +108,34 @@ def test_bucketed_running_sum_and_row_number_match_windows(spark):
         assert all(a[0] <= b[0] for a, b in zip(ordered, ordered[1:]))
 
 
+def one_edit_apart(a, b):
+    """Whether one character replaced, added or left out, or two neighbours swapped, turn a into b."""
+    if len(a) == len(b):
+        places = [i for i in range(len(a)) if a[i] != b[i]]
+        swapped = len(places) == 2 and places[1] == places[0] + 1 and a[places[0]] == b[places[1]] and a[places[1]] == b[places[0]]
+        return len(places) == 1 or swapped
+    a, b = sorted((a, b), key=len)
+    return len(b) == len(a) + 1 and any(b[:i] + b[i + 1:] == a for i in range(len(b)))
+
+
 def test_spelling_clusters_match_brute_force(spark):
-    # Made-up company names: case, accent, padding and one-letter typos.
+    # Made-up company names: case, accent, padding and typos; some two edits apart, short or without letters.
     names = ["Harrowgate Logistics", "harrowgate logistics", "Hárrowgate Logistics ", "Harowgate Logistics",
-             "Harrowgate Logistic", "Bolt", "bolt", "Bold", "Stogri Systems", "Stogri Sistems", "Nimmar Bank",
-             "Nimar Bonk", "Korsel Media"]
+             "Harrowgate Logistic", "Bolt", "bolt", "Bold", "Stogri Systems", "Stogri Sistems", "Stogir Systems",
+             "Nimmar Bank", "Nimar Bonk", "Korsel Media", "abcdefgh", "bcdefghi", "abcde", "abcdef", "!!!", "???", "!!!"]
+    names += ["q" * i + "z" * (130 - i) for i in range(130)]  # a chain of single edits
     df = spark.createDataFrame([(n,) for n in names], "company string")
     got = {r.company: r.cluster for r in spelling_clusters(df, "company").collect()}
-
-    def form(s):
-        return "".join(ch for ch in fold(s.strip()) if ch.isalnum())
-
-    def keys(s):
-        f = form(s)
-        out = {f}
-        if len(f) >= 6:
-            out |= {f[:i] + f[i + 1:] for i in range(len(f))}
-        return out
-
-    parent = {n: n for n in names}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-
+    names = sorted(set(names))
+    form = {n: "".join(ch for ch in fold(n.strip()) if ch.isalnum()) or f"={n}" for n in names}
+    cluster = {n: n for n in names}
     for a, b in itertools.combinations(names, 2):
-        if keys(a) & keys(b):
-            ra, rb = find(a), find(b)
-            parent[max(ra, rb)] = min(ra, rb)
-    expected = {}
-    for n in names:
-        expected.setdefault(find(n), []).append(n)
-    want = {n: min(members) for members in expected.values() for n in members}
-    assert got == want
-    assert got["Bold"] != got["Bolt"]
-    assert got["Harowgate Logistics"] == got["Harrowgate Logistics"]
+        x, y = form[a], form[b]
+        long = min(len(x), len(y)) >= 6 and "=" not in (x[0], y[0])
+        if x == y or long and one_edit_apart(x, y):
+            low, high = sorted((cluster[a], cluster[b]))
+            cluster = {n: low if c == high else c for n, c in cluster.items()}
+    assert got == cluster
 
 
 def test_dictionaries_too_large_to_broadcast_give_the_same_copies(spark, small, monkeypatch):

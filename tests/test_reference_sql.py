@@ -69,6 +69,9 @@ CASES = [
     (cleaning.quality_report_job, cleaning.QUALITY_REPORT_SQL),
     (cleaning.clean_layoffs_job, cleaning.CLEAN_LAYOFFS_SQL),
     (cleaning.clean_layoffs_file_order_job, cleaning.CLEAN_LAYOFFS_FILE_ORDER_SQL),
+    (maintenance.session_staff_directory, maintenance.SESSION_STAFF_DIRECTORY_SQL),
+    (constraints.reconcile_records, constraints.EMPLOYEE_RECORDS_RECONCILE_SQL),
+    (reports.company_layoff_waves_report, reports.COMPANY_LAYOFF_WAVES_SQL),
     (reports.maxima_report, reports.MAXIMA_SQL),
     (reports.full_shutdowns_report, reports.FULL_SHUTDOWNS_SQL),
     (reports.date_range_report, reports.DATE_RANGE_SQL),
