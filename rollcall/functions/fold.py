@@ -35,8 +35,3 @@ def _fold(values: pd.Series) -> pd.Series:
 def folded(c: Column) -> Column:
     """``c`` folded for case and accents (vectorised; NULL stays NULL)."""
     return _fold(c)
-
-
-def fold_bucket(c: Column, buckets: int) -> Column:
-    """Bucket 0..buckets-1 of a text value, equal for collation-equal spellings; NULL goes to 0."""
-    return F.coalesce(F.pmod(F.xxhash64(folded(c)), F.lit(buckets)), F.lit(0)).cast("int")

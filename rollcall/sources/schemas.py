@@ -20,6 +20,9 @@ LAYOFFS = T.StructType(
 
 LAYOFF_COLUMNS = [f.name for f in LAYOFFS.fields]
 
+# Cleaned layoffs: the same columns with the date parsed.
+CLEAN_LAYOFFS = T.StructType([T.StructField(f.name, T.DateType()) if f.name == "date" else f for f in LAYOFFS.fields])
+
 EMPLOYEE_DEMOGRAPHICS = T.StructType(
     [
         T.StructField("employee_id", T.LongType()),

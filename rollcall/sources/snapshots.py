@@ -8,6 +8,7 @@ has succeeded.  A failed job therefore leaves the previous snapshot intact.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.session import scratch_path
 
@@ -38,3 +39,16 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     out = snapshot(df, name)
     out.createOrReplaceTempView(name)
     return out
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table at ``path`` with its declared schema; no rows where nothing has been written yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())

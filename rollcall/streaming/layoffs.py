@@ -7,12 +7,13 @@ run over everything received, however the rows were split.
 
 Every step of the cleaning job is local to one company (copies share a
 company, and industries are filled from the same company), so rows are
-staged in buckets of the folded, trimmed company name.  Each micro-batch
+staged in buckets of equally compared company names.  Each micro-batch
 appends its rows to the staging area (in a folder named after the batch id,
 so a replay rewrites rather than adds), then re-cleans only the buckets it
-touched and overwrites just those partitions of the cleaned table.  It also
-rewrites those buckets' monthly partial sums, from which the rolling report
-is summed; the report's final window runs over one row per month.
+touched, reading no others, and overwrites just those partitions of the
+cleaned table.  It also rewrites those buckets' monthly partial sums and
+writes the rolling report summed from them; the report's window runs over
+one row per month.  A batch may be empty or hold no row that survives.
 """
 
 from __future__ import annotations
@@ -21,16 +22,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.fold import fold_bucket
+from rollcall.functions.text import ci
 from rollcall.operators.grouping import running_total
 from rollcall.plans.cleaning import clean_layoffs
 from rollcall.session import scratch_path
-from rollcall.sources.schemas import LAYOFF_COLUMNS, LAYOFFS
+from rollcall.sources.schemas import CLEAN_LAYOFFS, LAYOFF_COLUMNS, LAYOFFS
+from rollcall.sources.snapshots import read_if_written
 from rollcall.streaming.sources import table_stream, trigger_options
 
 DEFAULT_BUCKETS = 64
+BUCKET = T.StructField("bucket", T.IntegerType())
+MONTHLY = T.StructType([T.StructField("month", T.StringType()), T.StructField("total_off", T.LongType())])
+REPORT = T.StructType([*MONTHLY.fields, T.StructField("rolling_total", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -50,13 +56,25 @@ class LayoffsLayout:
     def monthly(self) -> str:
         return f"{self.root}/monthly"
 
+    @property
+    def report(self) -> str:
+        return f"{self.root}/report"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoints/layoffs"
 
 
 def company_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn("bucket", fold_bucket(F.trim("company"), buckets))
+    """Add ``bucket``, the same for all spellings that compare equal; rows without a company go to 0.
+
+    Spark's shuffle places equal names of the collation together, whatever their bytes, so the number
+    of the partition that a distinct name lands in serves as its bucket.
+    """
+    names = df.select(F.trim("company").alias("__name")).where(F.col("__name").isNotNull()).distinct()
+    placed = names.repartition(buckets, ci("__name")).select("__name", F.spark_partition_id().alias("__bucket"))
+    joined = df.join(placed, F.trim(df["company"]) == placed["__name"], "left")
+    return joined.select(*df.columns, F.coalesce("__bucket", F.lit(0)).alias("bucket"))
 
 
 def monthly_partials(cleaned: DataFrame) -> DataFrame:
@@ -67,31 +85,29 @@ def monthly_partials(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def _overwrite_buckets(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
+    """The rows of some buckets; the scan opens no other partition."""
+    rows = read_if_written(spark, path, T.StructType([*schema.fields, BUCKET]))
+    return rows.where(F.col("bucket").isin(buckets))
+
+
 def process_batch(spark: SparkSession, layout: LayoffsLayout, batch: DataFrame, batch_id: int) -> None:
-    """Stage one micro-batch, then rebuild the buckets it touched."""
-    staged = company_bucket(batch.select(*LAYOFF_COLUMNS), layout.buckets)
-    staged.write.mode("overwrite").partitionBy("bucket").parquet(f"{layout.staging}/batch_id={batch_id}")
-
-    all_staged = spark.read.schema(LAYOFFS).option("basePath", layout.staging).parquet(layout.staging)
-    touched = spark.read.parquet(f"{layout.staging}/batch_id={batch_id}").select("bucket").distinct()
-    affected = all_staged.join(touched, "bucket", "left_semi")
-
-    cleaned = company_bucket(clean_layoffs(affected.select(*LAYOFF_COLUMNS)), layout.buckets)
-    cleaned = cleaned.select(*LAYOFF_COLUMNS, "bucket")
-    (
-        cleaned.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(layout.cleaned)
-    )
-    rebuilt = spark.read.parquet(layout.cleaned).join(touched, "bucket", "left_semi")
-    (
-        monthly_partials(rebuilt)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(layout.monthly)
-    )
+    """Stage one micro-batch, rebuild the buckets it touched and write the report."""
+    staged = f"{layout.staging}/batch_id={batch_id}"
+    company_bucket(batch.select(*LAYOFF_COLUMNS), layout.buckets).write.mode("overwrite").partitionBy("bucket").parquet(staged)
+    arrived = read_if_written(spark, staged, T.StructType([*LAYOFFS.fields, BUCKET]))
+    touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]  # at most layout.buckets
+    if touched:
+        affected = _read_buckets(spark, layout.staging, LAYOFFS, touched).select(*LAYOFF_COLUMNS)
+        _overwrite_buckets(company_bucket(clean_layoffs(affected), layout.buckets), layout.cleaned)
+        _overwrite_buckets(monthly_partials(_read_buckets(spark, layout.cleaned, CLEAN_LAYOFFS, touched)), layout.monthly)
+    monthly = read_if_written(spark, layout.monthly, MONTHLY).groupBy("month").agg(F.sum("total_off").alias("total_off"))
+    report = running_total(monthly, "month", "total_off", "rolling_total")
+    report.coalesce(1).write.mode("overwrite").parquet(f"{layout.report}/batch_id={batch_id}")
 
 
 def start(
@@ -112,16 +128,14 @@ def start(
 
 
 def cleaned_table(spark: SparkSession, layout: LayoffsLayout) -> DataFrame:
-    return spark.read.parquet(layout.cleaned).select(*LAYOFF_COLUMNS)
+    return read_if_written(spark, layout.cleaned, CLEAN_LAYOFFS)
 
 
 def rolling_report(spark: SparkSession, layout: LayoffsLayout) -> DataFrame:
-    monthly = (
-        spark.read.parquet(layout.monthly)
-        .groupBy("month")
-        .agg(F.sum("total_off").cast("bigint").alias("total_off"))
-    )
-    return running_total(monthly, "month", "total_off", "rolling_total").orderBy("month")
+    """The report that the latest batch wrote."""
+    reports = read_if_written(spark, layout.report, T.StructType([*REPORT.fields, T.StructField("batch_id", T.LongType())]))
+    latest = reports.agg(F.max("batch_id").alias("batch_id"))
+    return reports.join(F.broadcast(latest), "batch_id").select(*REPORT.fieldNames()).orderBy("month")
 
 
 def _run(spark: SparkSession, base_dir: str, name: str) -> LayoffsLayout:

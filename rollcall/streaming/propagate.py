@@ -36,6 +36,7 @@ from rollcall.plans.maintenance import (
 from rollcall.session import scratch_path
 from rollcall.sources import tables
 from rollcall.sources.schemas import EMPLOYEE_DEMOGRAPHICS, SALARY_FEED
+from rollcall.sources.snapshots import path_exists
 from rollcall.streaming.sources import table_stream, trigger_options
 
 WINNER_FIELDS = INSERT_ORDER + ["employee_id"]
@@ -71,24 +72,18 @@ class FeedLayout:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def snapshot_base(spark: SparkSession, base_dir: str, layout: FeedLayout, purge_age: int | None = None) -> None:
     """Freeze the starting tables once; a restarted job keeps the first snapshot.
 
     Key clashes are always checked against the starting demographics as they
     were; with ``purge_age`` the purged starting rows are written once as well.
     """
-    if not _exists(spark, f"{layout.base_demographics}/_SUCCESS"):
+    if not path_exists(spark, f"{layout.base_demographics}/_SUCCESS"):
         tables.demographics(spark, base_dir).write.mode("overwrite").parquet(layout.base_demographics)
-    if purge_age is not None and not _exists(spark, f"{layout.purged_demographics}/_SUCCESS"):
+    if purge_age is not None and not path_exists(spark, f"{layout.purged_demographics}/_SUCCESS"):
         base = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.base_demographics)
         purge(base, purge_age).write.mode("overwrite").parquet(layout.purged_demographics)
-    if not _exists(spark, f"{layout.base_salary}/_SUCCESS"):
+    if not path_exists(spark, f"{layout.base_salary}/_SUCCESS"):
         tables.salaries(spark, base_dir).write.mode("overwrite").parquet(layout.base_salary)
 
 
@@ -137,7 +132,7 @@ def start_propagation(
 
 def accepted_inserts(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     """The accepted insert per new employee_id: the smallest over all written winners."""
-    if not _exists(spark, layout.winners):
+    if not path_exists(spark, layout.winners):
         return spark.createDataFrame([], SALARY_FEED)
     written = spark.read.schema(SALARY_FEED).parquet(layout.winners)
     best = written.groupBy("employee_id").agg(F.min(F.struct(*WINNER_FIELDS)).alias("w")).select("w.*")

@@ -8,6 +8,7 @@ from reference import normalized
 
 from rollcall.plans import cleaning, maintenance, reports
 from rollcall.sources import tables
+from rollcall.sources.schemas import LAYOFFS
 from rollcall.streaming import layoffs as layoffs_stream
 from rollcall.streaming import propagate
 
@@ -62,6 +63,37 @@ def test_incremental_clean_over_batches_restart_and_replay(spark, data_root, scr
     assert normalized(layoffs_stream.rolling_report(spark, layout).collect()) == normalized(expected_report.collect())
 
 
+def test_incremental_clean_with_equal_spellings_and_batches_without_results(spark, scratch):
+    # Reports made up for the test: a first batch whose rows all lack both measures, an empty file, then copies that differ in spelling.
+    def report(company, industry, total, date="3/6/2022"):
+        return (company, "Oslo", industry, total, None, date, "Seed", "Norway", 5)
+
+    batches = [
+        [report("Møller", "Retail", None)],
+        [],
+        [report("Møller", None, 7), report(None, None, 1, None)],
+        [report("Moller", None, 7), report("Łódź", "Food", 2, "4/1/2022"), report(None, None, 1, None)],
+        [report("Lodz", "food", 2, "4/1/2022"), report("Acme", "", 3, "2/1/2022")],
+    ]
+    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job", buckets=8)
+    for number, rows in enumerate(batches):
+        layoffs_stream.process_batch(spark, layout, spark.createDataFrame(rows, LAYOFFS), number)
+        expected = cleaning.clean_layoffs(spark.createDataFrame(sum(batches[: number + 1], []), LAYOFFS))
+        assert normalized(layoffs_stream.cleaned_table(spark, layout).collect()) == normalized(expected.collect())
+        report_rows = [tuple(r) for r in layoffs_stream.rolling_report(spark, layout).collect()]
+        assert report_rows == [tuple(r) for r in reports.rolling_total(expected).collect()]
+    assert report_rows == [("2022-02", 3, 3), ("2022-03", 7, 10), ("2022-04", 2, 12)]
+
+
+def test_batches_open_only_the_buckets_they_touch(spark, small, scratch):
+    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job", buckets=8)
+    layoffs_stream.process_batch(spark, layout, tables.layoffs(spark, small), 0)
+    rows = layoffs_stream._read_buckets(spark, layout.staging, LAYOFFS, [3])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert 0 < len(rows.inputFiles()) and {r.bucket for r in rows.select("bucket").distinct().collect()} == {3}
+
+
 def test_insert_stream_decides_by_insert_time_not_arrival(spark, data_root, scratch):
     base = f"{data_root}/sf0.01"
     # Newest inserts first: every later file holds rows that are older.
