@@ -5,29 +5,35 @@ demographics row; an insert is rejected when its employee_id already exists
 in demographics or was added by an earlier insert, where "earlier" means
 earlier ``inserted_at`` order, not arrival order.
 
-Rows present when the job starts are never propagated.  The earliest insert
-per new employee_id is kept in Spark's state store (a streaming ``min`` per
-key, update mode), so a late row with an earlier ``inserted_at`` still wins.
-Each micro-batch writes the winners it changed to a folder named after its
-batch id; a replayed batch overwrites that folder with the same rows.  The
-tables are read as the starting rows plus the latest winner per id.
+Rows present when the job starts are never propagated.  Spark's state store
+keeps the accepted insert of each new employee_id, so a late row with an
+earlier ``inserted_at`` still wins, and the row it displaces is rejected then.
+Each micro-batch writes what it decided, with the reason of each rejection,
+to a folder named after its batch id; a replayed batch overwrites that folder
+with the same rows.  The tables are read as the starting rows plus the latest
+accepted row per id.
 
 Retention runs on the same stream: the starting demographics are purged once
-(the purged snapshot is kept, so a restart does not bring rows back) and the
-rule is applied again to everything the stream adds.
+(the purged snapshot is kept, so a restart does not bring rows back) and each
+micro-batch applies the rule to the rows that it adds.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rollcall.plans.maintenance import (
     DEM_COLS,
     INSERT_ORDER,
+    REASON_EARLIER,
     REASON_EXISTS,
     SAL_COLS,
     bare_demographics,
@@ -36,10 +42,16 @@ from rollcall.plans.maintenance import (
 from rollcall.session import scratch_path
 from rollcall.sources import tables
 from rollcall.sources.schemas import EMPLOYEE_DEMOGRAPHICS, SALARY_FEED
-from rollcall.sources.snapshots import path_exists
+from rollcall.sources.snapshots import path_exists, read_if_written
 from rollcall.streaming.sources import table_stream, trigger_options
 
-WINNER_FIELDS = INSERT_ORDER + ["employee_id"]
+NUMBERS = {"salary", "dept_id"}
+REASON = T.StructField("reason", T.StringType())
+# Decisions pass through Python as text, which keeps large numbers and timestamps exact.
+INSERT_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in INSERT_ORDER])
+DECISION_TEXT = T.StructType([T.StructField("employee_id", T.StringType()), *INSERT_TEXT.fields, REASON])
+DECISIONS = T.StructType([*SALARY_FEED.fields, REASON, T.StructField("accepted", T.BooleanType())])
+ADDED = T.StructType([*EMPLOYEE_DEMOGRAPHICS.fields, T.StructField("batch_id", T.LongType())])
 
 
 @dataclass(frozen=True)
@@ -61,15 +73,16 @@ class FeedLayout:
         return f"{self.root}/base/employee_salary"
 
     @property
-    def winners(self) -> str:
-        return f"{self.root}/accepted"
+    def decisions(self) -> str:
+        return f"{self.root}/decisions"
 
     @property
-    def rejected(self) -> str:
-        return f"{self.root}/rejected_inserts"
+    def added_demographics(self) -> str:
+        return f"{self.root}/added_demographics"
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoints/inserts"
 
 
 def snapshot_base(spark: SparkSession, base_dir: str, layout: FeedLayout, purge_age: int | None = None) -> None:
@@ -87,6 +100,31 @@ def snapshot_base(spark: SparkSession, base_dir: str, layout: FeedLayout, purge_
         tables.salaries(spark, base_dir).write.mode("overwrite").parquet(layout.base_salary)
 
 
+def _applied_before(row: tuple) -> tuple:
+    """Sort key of an insert given as text in ``INSERT_ORDER``: NULL first, numbers by value, text by code point."""
+    return tuple(
+        (value is not None, int(value or 0) if column in NUMBERS else value or "")
+        for column, value in zip(INSERT_ORDER, row)
+    )
+
+
+def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Decide the inserts of one employee_id; the state holds the accepted one."""
+    employee_id, known = key
+    before = accepted = state.get if state.exists else None
+    for frame in frames:
+        rows = list(frame[INSERT_ORDER].itertuples(index=False, name=None))
+        reason = REASON_EXISTS
+        if not known:
+            rows += [accepted] if accepted is not None else []
+            rows.sort(key=_applied_before)
+            accepted, rows, reason = rows[0], rows[1:], REASON_EARLIER
+        yield pd.DataFrame([(employee_id, *row, reason) for row in rows], columns=DECISION_TEXT.fieldNames())
+    if accepted != before:
+        state.update(accepted)
+        yield pd.DataFrame([(employee_id, *accepted, None)], columns=DECISION_TEXT.fieldNames())
+
+
 def start_propagation(
     spark: SparkSession,
     feed_folder: str,
@@ -94,57 +132,54 @@ def start_propagation(
     feed_glob: str = "salary_feed.parquet",
     every: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the two streaming queries: accepted winners and rejected clashes."""
-    base_ids = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.base_demographics).select("employee_id")
-    feed = table_stream(spark, feed_folder, "salary_feed", feed_glob, max_files_per_trigger)
-    trigger = trigger_options(every)
-
-    winners = (
-        feed.join(base_ids, "employee_id", "left_anti")
-        .groupBy("employee_id")
-        .agg(F.min(F.struct(*WINNER_FIELDS)).alias("w"))
-        .select("w.*")
+    purge_age: int | None = None,
+) -> StreamingQuery:
+    """Start the job; with ``purge_age`` each batch also applies the retention rule to the rows it adds."""
+    base = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.base_demographics)
+    known = base.select("employee_id", F.lit(True).alias("known")).distinct()
+    decided = (
+        table_stream(spark, feed_folder, "salary_feed", feed_glob, max_files_per_trigger)
+        .join(known, "employee_id", "left")
+        .select(*[F.col(c).cast("string") for c in SALARY_FEED.fieldNames()], F.coalesce("known", F.lit(False)).alias("known"))
+        .groupBy("employee_id", "known")
+        .applyInPandasWithState(decide, DECISION_TEXT, INSERT_TEXT, "update", GroupStateTimeout.NoTimeout)
+        .select(*[F.col(f.name).cast(f.dataType) for f in SALARY_FEED.fields], "reason", F.col("reason").isNull().alias("accepted"))
     )
 
-    def write_winners(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{layout.winners}/batch_id={batch_id}")
-
-    accepted = (
-        winners.writeStream.outputMode("update")
-        .foreachBatch(write_winners)
-        .option("checkpointLocation", layout.checkpoint("accepted"))
-        .trigger(**trigger)
-        .start()
-    )
-    clashes = (
-        table_stream(spark, feed_folder, "salary_feed", feed_glob, max_files_per_trigger)
-        .join(base_ids, "employee_id", "left_semi")
-        .withColumn("reason", F.lit(REASON_EXISTS))
-        .writeStream.format("parquet")
-        .option("path", layout.rejected)
-        .option("checkpointLocation", layout.checkpoint("rejected"))
-        .trigger(**trigger)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        written = f"{layout.decisions}/batch_id={batch_id}"
+        batch.write.mode("overwrite").partitionBy("accepted").parquet(written)
+        added = bare_demographics(read_if_written(spark, written, DECISIONS).where("accepted"))
+        added = purge(added, purge_age) if purge_age is not None else added
+        added.write.mode("overwrite").parquet(f"{layout.added_demographics}/batch_id={batch_id}")
+
+    return (
+        decided.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", layout.checkpoint)
+        .trigger(**trigger_options(every))
         .start()
     )
-    return [accepted, clashes]
 
 
 def accepted_inserts(spark: SparkSession, layout: FeedLayout) -> DataFrame:
-    """The accepted insert per new employee_id: the smallest over all written winners."""
-    if not path_exists(spark, layout.winners):
-        return spark.createDataFrame([], SALARY_FEED)
-    written = spark.read.schema(SALARY_FEED).parquet(layout.winners)
-    best = written.groupBy("employee_id").agg(F.min(F.struct(*WINNER_FIELDS)).alias("w")).select("w.*")
-    return best.select(*SALARY_FEED.fieldNames())
+    """The accepted insert of each new employee_id: the first applied of all that batches accepted."""
+    written = read_if_written(spark, layout.decisions, DECISIONS).where("accepted")
+    best = written.groupBy("employee_id").agg(F.min(F.struct(*INSERT_ORDER)).alias("first"))
+    return best.select("employee_id", "first.*").select(*SALARY_FEED.fieldNames())
+
+
+def rejected_inserts(spark: SparkSession, layout: FeedLayout) -> DataFrame:
+    """Every rejected insert with its reason."""
+    return read_if_written(spark, layout.decisions, DECISIONS).where("NOT accepted").drop("accepted")
 
 
-def current_demographics(spark: SparkSession, layout: FeedLayout, purge_age: int | None = None) -> DataFrame:
-    source = layout.purged_demographics if purge_age is not None else layout.base_demographics
-    base = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(source)
-    added = bare_demographics(accepted_inserts(spark, layout))
-    table = base.select(*DEM_COLS).unionByName(added)
-    return purge(table, purge_age) if purge_age is not None else table
+def current_demographics(spark: SparkSession, layout: FeedLayout, purged: bool = False) -> DataFrame:
+    """Starting rows, or what the purge left of them, and the latest row of each employee_id added since."""
+    base = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.purged_demographics if purged else layout.base_demographics)
+    added = read_if_written(spark, layout.added_demographics, ADDED)
+    latest = added.groupBy("employee_id").agg(F.max_by(F.struct(*DEM_COLS), "batch_id").alias("row")).select("row.*")
+    return base.select(*DEM_COLS).unionByName(latest)
 
 
 def current_salary(spark: SparkSession, layout: FeedLayout) -> DataFrame:
@@ -155,9 +190,8 @@ def current_salary(spark: SparkSession, layout: FeedLayout) -> DataFrame:
 def _run(spark: SparkSession, base_dir: str, name: str, purge_age: int | None) -> DataFrame:
     layout = FeedLayout(scratch_path(spark, name))
     snapshot_base(spark, base_dir, layout, purge_age)
-    for q in start_propagation(spark, base_dir, layout):
-        q.awaitTermination()
-    return current_demographics(spark, layout, purge_age)
+    start_propagation(spark, base_dir, layout, purge_age=purge_age).awaitTermination()
+    return current_demographics(spark, layout, purged=purge_age is not None)
 
 
 def insert_propagate_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +200,7 @@ def insert_propagate_stream_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def retention_purge_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Purge once at start, propagate the feed, keep the purge rule; returns demographics.
+    """Purge once at start, then propagate the feed and purge what each batch adds; returns demographics.
 
     In production the stream runs with ``every='30 seconds'``; here it
     processes what is available and stops.

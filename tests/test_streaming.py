@@ -103,14 +103,11 @@ def test_insert_stream_decides_by_insert_time_not_arrival(spark, data_root, scra
     propagate.snapshot_base(spark, base, layout)
 
     stage_files(files, live, 1)
-    for q in propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1):
-        q.awaitTermination()
+    propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1).awaitTermination()
     stage_files(files, live, 3)
-    for q in propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1):
-        q.awaitTermination()
-    drop_last_commit(layout.checkpoint("accepted"))
-    for q in propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1):
-        q.awaitTermination()
+    propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1).awaitTermination()
+    drop_last_commit(layout.checkpoint)
+    propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1).awaitTermination()
 
     batch = maintenance.propagate_inserts(
         tables.salaries(spark, base), tables.demographics(spark, base), tables.salary_feed(spark, base)
@@ -118,6 +115,30 @@ def test_insert_stream_decides_by_insert_time_not_arrival(spark, data_root, scra
     got = propagate.current_demographics(spark, layout)
     assert normalized(got.collect()) == normalized(batch.demographics.collect())
     assert normalized(propagate.current_salary(spark, layout).collect()) == normalized(batch.salary.collect())
+    rejected = propagate.rejected_inserts(spark, layout)
+    assert normalized(rejected.collect()) == normalized(batch.rejected.select(*rejected.columns).collect())
+    assert {r.reason for r in rejected.select("reason").distinct().collect()} == {maintenance.REASON_EXISTS, maintenance.REASON_EARLIER}
+
+
+def test_timed_retention_purges_at_each_batch_and_after_a_restart(spark, small, scratch):
+    files = split_into_files(f"{small}/salary_feed.parquet", f"{scratch}/src", "feed", 3)
+    live = f"{scratch}/live"
+    layout = propagate.FeedLayout(f"{scratch}/job")
+    propagate.snapshot_base(spark, small, layout, purge_age=60)
+    for upto in ([1, 2], [3]):  # two timed batches, then a restart
+        stage_files(files, live, upto[0])
+        query = propagate.start_propagation(spark, live, layout, "feed-*.parquet", every="1 second", purge_age=60)
+        for n in upto:
+            stage_files(files, live, n)
+            query.processAllAvailable()
+        query.stop()
+    batches = glob.glob(f"{layout.added_demographics}/batch_id=*")
+    assert len(batches) >= 3
+    inserted = maintenance.propagate_inserts(
+        tables.salaries(spark, small), tables.demographics(spark, small), tables.salary_feed(spark, small)
+    )
+    got = propagate.current_demographics(spark, layout, purged=True)
+    assert normalized(got.collect()) == normalized(maintenance.purge(inserted.demographics).collect())
 
 
 def test_retention_stream_keeps_new_rows_and_purges_old(spark, data_root):
