@@ -1,12 +1,8 @@
-"""A folded form of text for routing rows to buckets.
-
-Spark's hash of a collated string is computed on its bytes, so two spellings
-that the insensitive collation calls equal can hash differently.  To send
-every spelling of a company to the same bucket, rows are routed on a folded
-form instead: compatibility decomposition, combining marks and format
-characters removed, then case-folded.  Spellings equal under the collation
-fold to the same text; the converse is not needed, since bucket members are
-compared with the real collation afterwards.
+"""Text folded for case and accents, for grouping spellings and for model features.
+
+Compatibility decomposition, combining marks and format characters removed,
+then case-folded.  The insensitive collation calls a few more spellings equal
+(ø and o, for one), so nothing that must agree with it relies on this form.
 """
 
 from __future__ import annotations
