@@ -8,8 +8,10 @@ the whole corpus by a hash of their value before anything is decided.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -40,11 +42,12 @@ def candidates(text: str) -> list[tuple[int, int, int, str]]:
     found = [(m.start(), m.end(), 0, m[2]) for m in _ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), m.end(), 1, m[0]) for m in _ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [(m.start(), m.end(), 2, m[0]) for m in _HEX.finditer(text)]
-    known = [(a, b) for a, b, *_ in found]
+    known = sorted((a, b) for a, b, *_ in found)
+    starts, reached = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
     for m in _BARE.finditer(text):
         value = m[0]
         mixed = any(map(str.isdigit, value)) and any(map(str.isupper, value)) and any(map(str.islower, value))
-        if mixed and _entropy(value) >= MIN_ENTROPY + 1 and not any(a < m.end() and m.start() < b for a, b in known):
+        if mixed and _entropy(value) >= MIN_ENTROPY + 1 and reached[bisect_left(starts, m.end())] <= m.start():
             found.append((m.start(), m.end(), 3, value))
     return found
 
