@@ -48,10 +48,12 @@ def codewords(n: int) -> np.ndarray:
 
 
 def _grams(texts: arrays.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed three-byte grams of a run of texts, and where those of each text begin."""
-    data = texts.data
-    padded = np.concatenate((data, np.zeros(2, np.uint8))).astype(np.uint32)
-    grams = padded[:-2] | padded[1:-1] << np.uint32(8) | padded[2:] << np.uint32(16)
+    """The hashed three-byte grams of a run of texts, and where those of each text begin. Zeros follow a text's end."""
+    padded = np.concatenate((texts.data, np.zeros(2, np.uint8))).astype(np.uint32)
+    second, third = padded[1:-1].copy(), padded[2:].copy()
+    ends = texts.offsets[1:][np.diff(texts.offsets) > 0]
+    second[ends - 1] = third[ends - 1] = third[np.maximum(ends - 2, 0)] = 0
+    grams = padded[:-2] | second << np.uint32(8) | third << np.uint32(16)
     return ((grams * np.uint32(2654435761)) >> np.uint32(32 - GRAM_BITS)).astype(np.int64), texts.offsets
 
 
@@ -95,6 +97,17 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     return LanguageModel(languages, codes, weights.T.astype(np.float32), apart / max(apart.sum(), 1e-12))
 
 
+def _margins(model: LanguageModel, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each classifier's margin for each text. Grams are weighed some at a time, which bounds the memory that a long text takes."""
+    sums = np.zeros((len(offsets) - 1, model.weights.shape[1]))
+    for at in range(0, len(grams), arrays.RUN_BYTES):
+        some = grams[at : at + arrays.RUN_BYTES]
+        edges = np.clip(offsets - at, 0, len(some))
+        has = np.flatnonzero(np.diff(edges))
+        sums[has] += np.add.reduceat(model.weights[some], edges[has], axis=0)
+    return sums / np.maximum(np.sqrt(np.diff(offsets)), 1)[:, None]
+
+
 def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codeword nearest to each row of margins, and its share of the likelihood of all."""
     loss = np.stack([np.logaddexp(0, -margins * code) @ model.trust for code in model.codes], axis=1)
@@ -117,12 +130,7 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column | str) -> Data
             best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
             for texts in arrays.text_runs(_lower(batch)) if model.languages else ():
                 grams, offsets = _grams(texts)
-                size = np.diff(offsets)
-                margins = np.zeros((len(texts), model.weights.shape[1]))
-                has = np.flatnonzero(size)
-                if len(has) and not one:
-                    margins[has] = np.add.reduceat(model.weights[grams], offsets[:-1][has], axis=0) / np.maximum(np.sqrt(size[has]), 1)[:, None]
-                found = (np.zeros(len(texts), np.int64), np.ones(len(texts))) if one else decode(model, margins)
+                found = (np.zeros(len(texts), np.int64), np.ones(len(texts))) if one else decode(model, _margins(model, grams, offsets))
                 best.append(found[0])
                 score.append(found[1])
             known = batch["has_letter"].to_numpy(zero_copy_only=False).astype(bool) & bool(model.languages)
