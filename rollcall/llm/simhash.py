@@ -143,31 +143,40 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Fingerprint and component of each document: doc_id, fingerprint (16 hex digits), component_id.
+    """Fingerprint and component of each document: doc_id, fingerprint (16 hex digits), component_id, component, text_hash.
 
     Fingerprints link if they differ in ``max_bits`` bits at most; component_id is the smallest
     doc_id reachable by links, the document's own included. Letters A-Z count as lower case. A text
     with fewer words than a shingle is one shingle; without words, as for NULL, the fingerprint is
     zero and links like any other. Repeated rows are all returned. A NULL doc_id takes part, but
-    names a component only if all its documents have none. Other columns are ignored.
+    names a component only if all its documents have none; the number ``component`` tells those apart.
+    Other columns are ignored.
     """
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprints(texts, shingle) for texts in arrays.text_runs(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))], ["doc_id", "print"])
+            prints = pa.array(np.concatenate(found or [np.zeros(0, np.uint64)]).view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], prints], ["doc_id", "text_hash", "print"])
 
-    marked = snapshot(docs.select("doc_id", "text").mapInArrow(fingerprint, "doc_id long, print long"), "fingerprints")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    marked = snapshot(rows.mapInArrow(fingerprint, "doc_id long, text_hash long, print long"), "fingerprints")
     prints = snapshot(marked.groupBy("print").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
     roots = connected_components(link_fingerprints(prints, max_bits)).withColumnRenamed("node", "print")
     grouped = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    components = snapshot(grouped.join(least, "root").select("print", "component_id"), "fingerprint-components")
-    return marked.join(components, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    components = snapshot(grouped.join(least, "root").select("print", "component_id", F.col("root").alias("component")), "fingerprint-components")
+    return marked.join(components, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "component", "text_hash")
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """Documents with the smallest doc_id of their group of near-duplicates, unchanged. Rows without a doc_id stay."""
-    groups = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits)
-    surplus = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, unchanged: that with the smallest doc_id.
+
+    A missing doc_id counts as the largest. Of rows that share a doc_id, that with the least hash of its
+    text stays; of rows that share both, any one.
+    """
+    number = F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("number")
+    groups = near_duplicates(docs.select("doc_id", "text"), shingle, max_bits).select("component", number, "text_hash")
+    first = groups.groupBy("component").agg(F.min(F.struct("number", "text_hash")).alias("first")).select("first.*")
+    rows = docs.select(number, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
+    return rows.join(first, ["number", "text_hash"], "left_semi").dropDuplicates(["number", "text_hash"]).select("row.*")
