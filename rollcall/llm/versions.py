@@ -1,6 +1,7 @@
 """Fingerprints that tell how much of a text two versions share.
 
-A text is the set of its paragraphs' 64-bit digests. An invertible Bloom lookup table adds each digest to
+A text is the set of its paragraphs' 64-bit digests. Paragraphs end with their line or, so that short texts
+have several too, with a sentence. An invertible Bloom lookup table adds each digest to
 three of its cells; a cell holds the number of its digests, their exclusive or, and that of their
 checksums. Subtracting one version's cells from the other's cancels what they share. Peeling then takes
 out, again and again, the digests that are alone in a cell, until the differing ones are all known. If
@@ -23,6 +24,8 @@ GROUP_DIGESTS = 8
 THIRD_CELLS, ROUNDS = 8, 8
 #: Cells of a fingerprint.
 PRINT_CELLS = 8
+#: What stands between paragraphs: a line feed, or the space after a sentence.
+BETWEEN = r"\n|(?<=[.!?]) "
 
 
 def _let(value: Column, use) -> Column:
@@ -31,7 +34,7 @@ def _let(value: Column, use) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(F.split(text, BETWEEN), lambda paragraph: F.xxhash64(paragraph)))
 
 
 def fingerprint(digests: Column) -> Column:
