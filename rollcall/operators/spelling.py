@@ -102,8 +102,9 @@ def with_canonical_keys(
 
     Rows equal ignoring case and accents get binary-equal keys, so later
     grouping, sorting and joining on them is plain hash and byte comparison.
-    Each column's dictionary is broadcast when its measured text size is at
-    most ``BROADCAST_MAX_BYTES`` and joined by shuffle otherwise.
+    Dictionaries are broadcast, in the order of the columns, as long as their
+    measured text sizes add up to at most ``BROADCAST_MAX_BYTES``; the others
+    are joined by shuffle.
     ``derived`` adds named functions of a column's value, computed once per
     distinct value (see :func:`spelling_dictionary`).  ``source`` names a
     cheaper DataFrame holding the same values to build the dictionaries from.
@@ -116,12 +117,13 @@ def with_canonical_keys(
         F.sum(F.octet_length("__raw") + F.octet_length("__canon") + F.lit(16)).alias("__bytes")
     )
     sizes = {r["__col"]: r["__bytes"] for r in measured.collect()}
-    out = df
+    out, room = df, BROADCAST_MAX_BYTES
     for c in columns:
         part = dictionary.where(F.col("__col") == c).select(
             F.col("__raw").alias(f"__v_{c}"), F.col("__canon").alias(prefix + c), *derived.get(c, {}).keys()
         )
-        if sizes.get(c, 0) <= BROADCAST_MAX_BYTES:
+        if sizes.get(c, 0) <= room:
             part = F.broadcast(part)
+            room -= sizes.get(c, 0)
         out = out.join(part, out[c] == part[f"__v_{c}"], "left").drop(f"__v_{c}")
     return out

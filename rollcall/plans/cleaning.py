@@ -7,8 +7,9 @@ from 'united states...' countries; (5) parse the month/day/year date;
 same company; (8) drop rows with neither headcount nor percentage.  Text
 comparisons ignore case and accents; leading and trailing spaces count.
 
-The whole chain is one lazy plan with one shuffle for the copies and one
-small donor aggregate for the fill; nothing is written between steps.
+The dictionaries of distinct spellings are built and checkpointed when the job
+is planned; the steps on rows then form one plan, with one shuffle for the
+copies and one small donor aggregate for the fill.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def clean_layoffs(raw: DataFrame, file_order: bool = False, strict_dates: bool =
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned layoffs of ``base_dir`` as a lazy plan."""
+    """The cleaned layoffs of ``base_dir``; its spelling dictionaries are built when this is called."""
     return clean_layoffs(tables.layoffs(spark, base_dir))
 
 
