@@ -7,7 +7,7 @@ out, again and again, the digests that are alone in a cell, until the differing
 cells remain, it is done again with a larger table.
 
 All of this is SQL functions. Long texts are dealt out by digest into groups with small tables of their
-own, so the work grows with the number of paragraphs.
+own, so that no table is large.
 """
 
 from __future__ import annotations
