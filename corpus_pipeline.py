@@ -30,8 +30,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts for training."""
-    return pieces.encode(docs, queries.piece_model())
+    """Encode the texts for training, each with its slot and place in the mix.
+
+    Written tables are not read back in the order of their rows: read by slot, then place, to follow the mix.
+    Documents whose source has no weight have no slot and come last.
+    """
+    placed = mixing.mix_sources(docs, queries.WEIGHTS, keep=["text"])
+    return pieces.encode(placed, queries.piece_model(), "slot", "place")
 
 
 STAGES = [

@@ -10,7 +10,7 @@ places all blocks by it.
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from math import ceil, gcd, sqrt
 
 from pyspark.sql import DataFrame, Window, functions as F
@@ -42,8 +42,8 @@ def one_period(weights: Mapping[str, int]) -> list[tuple[str, int, int, int, int
     return out
 
 
-def mix_sources(docs: DataFrame, weights: Mapping[str, int], source: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Place of each document in the mix: doc_id, source, block, release, deadline, slot, place.
+def mix_sources(docs: DataFrame, weights: Mapping[str, int], source: str = "source", block_rows: int = BLOCK_ROWS, keep: Sequence[str] = ()) -> DataFrame:
+    """Place of each document in the mix: doc_id, source, block, release, deadline, slot, place, and the columns ``keep``.
 
     ``weights`` are whole target shares by source. Slots are blocks of ``block_rows`` documents;
     ``place`` is the document's place in its block. Reading by slot and place, each source is less
@@ -54,7 +54,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], source: str = "sour
     deadline are NULL. Within a source, documents are in an order given by a hash, ties by doc_id.
     """
     name = F.col(source).cast("string")
-    rows = docs.select("doc_id", name.alias("source"), F.xxhash64("doc_id").alias("order"))
+    kept = [F.struct(*keep).alias("kept")] if keep else []
+    rows = docs.select("doc_id", name.alias("source"), F.xxhash64("doc_id").alias("order"), *kept)
     # Rows are numbered in buckets by the hash, so that a large source has many tasks. With the root of
     # the row count as their number, buckets and the table of their offsets grow alike.
     buckets = max(1, ceil(sqrt(rows.count())))
@@ -77,7 +78,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, int], source: str = "sour
     placed = numbered.withColumn("block", block).withColumn("i_of", F.pmod("block", F.try_element_at(share, F.coalesce("source", F.lit("")))))
     placed = placed.join(F.broadcast(plan), (F.col("source") == F.col("of")) & (F.col("i_of") == F.col("i")), "left")
     periods = F.floor(F.col("block") / F.col("per_period")) * total
-    return placed.select("doc_id", "source", "block", *((periods + F.col(f"first_{c}")).alias(c) for c in ("release", "deadline", "slot")), (F.col("number") % block_rows).alias("place"))
+    return placed.select("doc_id", "source", "block", *((periods + F.col(f"first_{c}")).alias(c) for c in ("release", "deadline", "slot")), (F.col("number") % block_rows).alias("place"), *(["kept.*"] if keep else []))
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str, int], source: str = "source", block_rows: int = BLOCK_ROWS) -> DataFrame:

@@ -153,13 +153,14 @@ def _runs(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
             first, held, chars = i + 1, [], 0
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Encode and decode each text: doc_id, n_pieces, pieces (array of ids), round_trip.
+def encode(docs: DataFrame, model: PieceModel, *keep: str) -> DataFrame:
+    """Encode and decode each text: doc_id, the columns ``keep``, n_pieces, pieces (array of ids), round_trip.
 
     The ids are those of the model's own library. round_trip tells whether decoding them gives the
     text back. A NULL or empty text has no pieces. Repeated rows are all returned; other columns are
     ignored.
     """
+    kept = ["doc_id", *keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,6 +168,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
                 ids, bounds = encode_texts(model, texts)
                 same = [model.decode(ids[a:b]) == text.encode() for text, a, b in zip(texts, bounds[:-1], bounds[1:], strict=True)]
                 pieces = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, len(texts)), pa.array(np.diff(bounds)), pieces, pa.array(same)], ["doc_id", "n_pieces", "pieces", "round_trip"])
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(first, len(texts)) for c in kept), pa.array(np.diff(bounds)), pieces, pa.array(same)], [*kept, "n_pieces", "pieces", "round_trip"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_pieces long, pieces array<int>, round_trip boolean")
+    types = dict(docs.dtypes) | {"doc_id": "long"}
+    return docs.select(*kept, "text").mapInArrow(run, ", ".join(f"`{c}` {types[c]}" for c in kept) + ", n_pieces long, pieces array<int>, round_trip boolean")

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from rollcall.llm import embeddings, mixing
+from rollcall.sources.snapshots import snapshot
 
 
 @pytest.mark.parametrize("tile", [16, 1024])
@@ -45,3 +47,18 @@ def test_mix_keeps_within_a_block(spark):
     assert mixing.mix_sources(docs.where("doc_id < 0"), weights).count() == 0
     with pytest.raises(ValueError):
         mixing.one_period({"a": 0.5})
+
+
+def test_pipeline_result_holds_the_mix(spark, monkeypatch):
+    weights = {"a": 3, "b": 1}
+    rows = [(i, "ab"[i % 2], f"text {i}") for i in range(400)] + [(7, "b", "same id"), (None, "a", "no id"), (900, "c", "no weight")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(8)
+    monkeypatch.setattr(corpus_pipeline.queries, "WEIGHTS", weights)
+    mixed = snapshot(corpus_pipeline.mix_to_weights(spark, docs, ""), "mixed")
+    found = snapshot(corpus_pipeline.encode_pieces(spark, mixed, ""), "encoded").collect()
+    assert len(found) == len(rows)
+    placed = sorted((r["slot"], r["place"], r["doc_id"] or 0) for r in found if r["slot"] is not None)
+    assert len({p[:2] for p in placed}) == len(placed) == len(rows) - 1
+    source = {i: s for i, s, _ in rows if i != 7}
+    first = [source.get(i, "a") for _, _, i in placed[: 16 * mixing.BLOCK_ROWS] if i != 7]
+    assert abs(first.count("a") - 12 * mixing.BLOCK_ROWS) <= 1
