@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from rollcall.llm import arrays
 
 GRAM_BITS = 13
-#: Labelled texts that a model is fitted on, about; more are thinned out evenly by a hash.
+#: Labelled texts of each language that a model is fitted on, about; more are thinned out evenly by a hash.
 SAMPLE_ROWS = 20_000
 #: A best codeword whose share of the likelihood is below this is ambiguous.
 MIN_SCORE = 0.6
@@ -65,12 +65,15 @@ def fit(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
     """Fit on the text and lang of documents; rows where either is NULL are left out.
 
     The gram counts are summed by Spark. What reaches the driver is one row for each language and
-    gram, whose number does not depend on the corpus.
+    gram, whose number does not depend on the corpus. Each language is thinned to ``sample_rows`` texts
+    on its own, so a rare one is learned from all it has.
     """
     labelled = docs.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    rows = labelled.count()
-    if rows > sample_rows:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(sample_rows / rows * (1 << 30)))
+    order = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
+    # The text with the least hash always stays, so that no language is thinned to nothing.
+    limit = F.greatest(F.lit(sample_rows) / F.count("*") * (1 << 30), F.min(order) + 1)
+    limits = labelled.groupBy(F.col("lang").alias("of")).agg(limit.alias("limit"))
+    labelled = labelled.join(F.broadcast(limits), F.col("lang") == F.col("of")).where(order < F.col("limit")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
