@@ -36,7 +36,7 @@ ANSWERS = "part int, " + ", ".join(f"{c} binary" for c in _ANSWER)
 _REPEATED, _SPLIT, _COVERED, _OPEN = 1, 2, 4, 8
 #: A task merges and sends its stretches once it holds this many.
 FLUSH = 1 << 20
-#: Stands for a NULL doc_id.
+#: Rows without a doc_id are numbered from here.
 NO_ID = -(1 << 63)
 
 
@@ -146,8 +146,19 @@ def mark_schema() -> pa.Schema:
     return pa.schema([("part", pa.int32()), *((c, pa.binary()) for c in _PACKED)])
 
 
-def _ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return column.fill_null(NO_ID).to_numpy(zero_copy_only=False).astype(np.int64)
+def _numbers(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return rows["number"].to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """doc_id, text and number: the doc_id or, for a row without one, a number of its own, lower than usual ids.
+
+    Rows without a doc_id are written, so that each keeps its number when documents are read again.
+    """
+    docs = docs.select("doc_id", "text")
+    unnamed = docs.where("doc_id IS NULL").withColumn("number", F.lit(NO_ID) + F.monotonically_increasing_id())
+    named = docs.where("doc_id IS NOT NULL").withColumn("number", F.col("doc_id").cast("long"))
+    return named.unionAll(snapshot(unnamed, "unnamed"))
 
 
 def _spread(doc: np.ndarray, answers: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +179,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[Dat
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in batches:
-            ids = _ids(batch["doc_id"])
+            ids = _numbers(batch)
             for texts in arrays.text_runs(batch["text"]):
                 parsed = windows.parse(texts)
                 first, last, name = parsed.stretches()
@@ -185,7 +196,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[Dat
     def open_windows(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         answers = _unpack(right, _ANSWER)
         answers = {k: v[answers["open"] == 1] for k, v in answers.items()}
-        ids, found = _ids(left["doc_id"]), []
+        ids, found = _numbers(left), []
         for texts in arrays.text_runs(left["text"]) if len(answers["doc"]) else ():
             row, answer = _spread(ids[texts.first : texts.first + len(texts)], answers)
             if not len(row):
@@ -207,7 +218,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[Dat
     def answered(marks: DataFrame) -> DataFrame:
         return snapshot(in_parts(marks, parts).groupBy("part").applyInArrow(answer, ANSWERS), "repeats")
 
-    docs = docs.select("doc_id", "text")
+    docs = numbered(docs)
     home = by_part(docs, parts)
     whole = answered(docs.mapInArrow(stretches, MARKS))
     single = answered(home.groupBy("part").cogroup(in_parts(whole, parts).groupBy("part")).applyInArrow(open_windows, MARKS))
@@ -216,7 +227,7 @@ def repeated_windows(docs: DataFrame, windows: Windows, parts: int) -> tuple[Dat
 
 def by_part(docs: DataFrame, parts: int) -> DataFrame:
     """Documents with the number of the part that answers about them are sent to."""
-    doc = F.coalesce("doc_id", F.lit(NO_ID))
+    doc = F.col("number")
     part = F.pmod(doc.bitwiseXOR(F.shiftright(doc, 11)).bitwiseXOR(F.shiftright(doc, 23)), F.lit(parts)).cast("int")
     return in_parts(docs.withColumn("part", part), parts)
 
@@ -237,7 +248,7 @@ def remove_windows(docs: DataFrame, windows: Windows, parts: int, finish: Callab
     def apply(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         answers = _unpack(right, _ANSWER)
         answers = {k: v[answers["open"] == 0] for k, v in answers.items()}
-        ids = _ids(left["doc_id"])
+        ids = _numbers(left)
 
         def removed(texts: arrays.Texts, offsets: np.ndarray) -> np.ndarray:
             row, answer = _spread(ids[texts.first : texts.first + len(texts)], answers)

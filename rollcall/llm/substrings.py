@@ -84,8 +84,9 @@ def remove_repeated_words(docs: DataFrame, window: int = WINDOW_WORDS, keep_text
     the texts as given. Returns doc_id, n_words, n_removed, kept_sha256 (of the kept words joined by
     one space) and, with keep_text, those words as text.
 
-    NULL and empty texts have no words. Rows that repeat a doc_id, or have none, count as one
-    document; each is returned, and what is found in one goes from all where it fits. Other columns are ignored.
+    NULL and empty texts have no words. Rows without a doc_id are documents of their own, before all others.
+    Rows that repeat a doc_id count as one document; each is returned, and what is found in one goes from
+    all where it fits. Other columns are ignored.
     """
     if window < 2 * CONTEXT + 4:
         raise ValueError(f"a window needs {2 * CONTEXT + 4} words at least")

@@ -73,8 +73,9 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, keep_text
     texts as given. Returns doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256
     (of the remaining bytes) and, with keep_text, those bytes as binary.
 
-    NULL and empty texts have no bytes. Rows that repeat a doc_id, or have none, count as one
-    document; each is returned, and what is found in one goes from all where it fits. Other columns are ignored.
+    NULL and empty texts have no bytes. Rows without a doc_id are documents of their own.
+    Rows that repeat a doc_id count as one document; each is returned, and what is found in one goes from
+    all where it fits. Other columns are ignored.
     """
     if window < 64:
         raise ValueError("a window needs 64 bytes at least")
