@@ -93,9 +93,10 @@ def scan_secrets(docs: DataFrame, repository: str = "source", max_owners: int =
     spans = F.coalesce("spans", F.array().cast(by_row.schema["spans"].dataType))
     out = scanned.select("row", "doc_id", "text_hash").join(by_row, "row", "left").withColumn("spans", spans)
     number = lambda test: F.size(F.filter("spans", test)).cast("long")
+    of_kind = lambda k: lambda s: s.kind == k  # a second parameter would get the span's position
     return out.select(
         "doc_id",
-        *(number(lambda s, k=k: s.kind == k).alias(f"n_{KINDS[k]}") for k in range(3)),
+        *(number(of_kind(k)).alias(f"n_{KINDS[k]}") for k in range(3)),
         F.sha2(_listed(F.filter("spans", lambda s: s.kind < KINDS.index("bare"))).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
         number(lambda s: s.live).alias("n_live"),
