@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.llm import embeddings, language, mixing, pieces, secrets, simhash, substrings, suffixes, versions
+from rollcall.llm import divergence, embeddings, language, mixing, pieces, retrieval, secrets, simhash, substrings, suffixes, versions
 
 
 #: Target shares by source: the first sources weigh more, and the last are rarely served.
@@ -65,3 +65,13 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def version_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document, compared with an edited version and with the next document."""
     return versions.compare_versions(documents(spark, folder))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge from each other, and by which terms from the language."""
+    return divergence.compare_sources(documents(spark, folder))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that share most with each benchmark item, to see which items the corpus has leaked."""
+    return retrieval.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
