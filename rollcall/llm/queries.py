@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.llm import divergence, embeddings, language, mixing, pieces, retrieval, secrets, simhash, substrings, suffixes, versions
+from rollcall.llm import divergence, embeddings, language, mixing, perplexity, pieces, retrieval, secrets, simhash, substrings, suffixes, versions
 
 
 #: Target shares by source: the first sources weigh more, and the last are rarely served.
@@ -75,3 +75,8 @@ def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that share most with each benchmark item, to see which items the corpus has leaked."""
     return retrieval.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is to a language model of nine tenths of them."""
+    return perplexity.score_by_split(documents(spark, folder))
