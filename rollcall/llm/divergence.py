@@ -29,7 +29,7 @@ STEP, STEPS = 1000, 3
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 #: A task sends its counts once it holds this many.
-FLUSH = 600_000
+FLUSH = 300_000
 #: Terms times sources that are compared at once.
 BLOCK = 1 << 18
 _COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("n", pa.int64()), ("documents", pa.int64())])
