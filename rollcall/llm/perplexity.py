@@ -27,7 +27,7 @@ from rollcall.sources.snapshots import snapshot
 END = np.uint64(0)
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 #: Tokens that a task counts before it sends them, and bytes of text that it scores at once.
-COUNT_TOKENS, SCORE_BYTES = 3 << 20, 1 << 24
+COUNT_TOKENS, SCORE_BYTES = 2 << 20, 1 << 22
 #: Files of the model, one for each part: of words their hash, count, followers seen once, twice and more, and
 #: words seen before them; of pairs their hash and count. Large counts of pairs are rounded to 24 bits.
 COLUMNS = {"word": np.uint64, "n": np.int64, "once": np.int64, "twice": np.int64, "more": np.int64, "before": np.int64, "pair": np.uint64, "n_pair": np.float32}
