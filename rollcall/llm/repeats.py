@@ -120,6 +120,7 @@ def _merged(found: list[dict[str, np.ndarray]], earlier: bool, parts: int) -> It
     x["flag"] = flag
     out = {k: np.concatenate([v[i] for i in both]) for k, v in x.items()}
     out["flag"][len(both[0]) :] = settled[both[1]]
+    out["span"][out["span"] == out["name"]] = 0  # as for every single window; zeros take no room when compressed
     part = np.concatenate(((x["name"][both[0]] >> np.uint64(20)) % np.uint64(parts), _home(x["doc"][both[1]], parts)))
     if batch := _pack(out, part, _PACKED):
         yield batch
@@ -127,6 +128,7 @@ def _merged(found: list[dict[str, np.ndarray]], earlier: bool, parts: int) -> It
 
 def _answer(table: pa.Table, earlier: bool, parts: int) -> pa.Table:
     x = _unpack(table, _PACKED)
+    x["span"] = np.where(x["span"] == 0, x["name"], x["span"])
     settled = x["flag"] >= _COVERED
     done = {k: v[settled] for k, v in x.items()}
     x, repeated, first, _, split = _judge({k: v[~settled] for k, v in x.items()}, earlier)
