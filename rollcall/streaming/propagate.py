@@ -5,13 +5,14 @@ demographics row; an insert is rejected when its employee_id already exists
 in demographics or was added by an earlier insert, where "earlier" means
 earlier ``inserted_at`` order, not arrival order.
 
-Rows present when the job starts are never propagated.  Spark's state store
-keeps the accepted insert of each new employee_id, so a late row with an
-earlier ``inserted_at`` still wins, and the row it displaces is rejected then.
-Each micro-batch writes what it decided, with the reason of each rejection,
-to a folder named after its batch id; a replayed batch overwrites that folder
-with the same rows.  The tables are read as the starting rows plus the latest
-accepted row per id.
+Rows present when the job starts are never propagated.  Their ids are loaded
+into Spark's state store once, with the first batch; later batches look up
+only the ids they hold, and never scan the starting table.  The state also has
+the accepted insert of each new employee_id, so a late row with an earlier
+``inserted_at`` still wins, and the row it displaces is rejected then.  Each
+micro-batch writes what it decided, with the reason of each rejection; a
+replayed batch adds nothing.  The tables are read as the starting rows plus
+the latest accepted row per id.
 
 Retention runs on the same stream: the starting demographics are purged once
 (the purged snapshot is kept, so a restart does not bring rows back) and each
@@ -23,12 +24,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle, TimerValues
 
 from rollcall.plans.maintenance import (
     DEM_COLS,
@@ -42,8 +42,10 @@ from rollcall.plans.maintenance import (
 from rollcall.session import scratch_path
 from rollcall.sources import tables
 from rollcall.sources.schemas import EMPLOYEE_DEMOGRAPHICS, SALARY_FEED
-from rollcall.sources.snapshots import path_exists, read_if_written
+from rollcall.sources.batches import BatchTable
+from rollcall.sources.snapshots import path_exists
 from rollcall.streaming.sources import table_stream, trigger_options
+from rollcall.streaming.state import STATE_ON_DISK, settings
 
 NUMBERS = {"salary", "dept_id"}
 REASON = T.StructField("reason", T.StringType())
@@ -51,7 +53,9 @@ REASON = T.StructField("reason", T.StringType())
 INSERT_TEXT = T.StructType([T.StructField(c, T.StringType()) for c in INSERT_ORDER])
 DECISION_TEXT = T.StructType([T.StructField("employee_id", T.StringType()), *INSERT_TEXT.fields, REASON])
 DECISIONS = T.StructType([*SALARY_FEED.fields, REASON, T.StructField("accepted", T.BooleanType())])
-ADDED = T.StructType([*EMPLOYEE_DEMOGRAPHICS.fields, T.StructField("batch_id", T.LongType())])
+Decision = Row(*DECISION_TEXT.fieldNames())
+# An id is known from the start, or has an accepted insert.
+STATE = T.StructType([T.StructField("known", T.BooleanType()), *INSERT_TEXT.fields])
 
 
 @dataclass(frozen=True)
@@ -108,21 +112,42 @@ def _applied_before(row: tuple) -> tuple:
     )
 
 
-def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Decide the inserts of one employee_id; the state holds the accepted one."""
-    employee_id, known = key
-    before = accepted = state.get if state.exists else None
-    for frame in frames:
-        rows = list(frame[INSERT_ORDER].itertuples(index=False, name=None))
-        reason = REASON_EXISTS
+class InsertDecider(StatefulProcessor):
+    """Decides the inserts of one employee_id at a time."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("decided", STATE)
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: TimerValues) -> None:
+        self.state.update((True, *[None] * len(INSERT_ORDER)))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        found = self.state.get()
+        known, before = (found[0], tuple(found[1:])) if found else (False, None)
+        inserts = [tuple(row[c] for c in INSERT_ORDER) for row in rows]
         if not known:
-            rows += [accepted] if accepted is not None else []
-            rows.sort(key=_applied_before)
-            accepted, rows, reason = rows[0], rows[1:], REASON_EARLIER
-        yield pd.DataFrame([(employee_id, *row, reason) for row in rows], columns=DECISION_TEXT.fieldNames())
-    if accepted != before:
-        state.update(accepted)
-        yield pd.DataFrame([(employee_id, *accepted, None)], columns=DECISION_TEXT.fieldNames())
+            accepted, *inserts = sorted(inserts if before is None else [before, *inserts], key=_applied_before)
+            if accepted != before:
+                self.state.update((False, *accepted))
+                yield Decision(*key, *accepted, None)
+        for insert in inserts:
+            yield Decision(*key, *insert, REASON_EXISTS if known else REASON_EARLIER)
+
+    def close(self) -> None:
+        pass
+
+
+def decisions(spark: SparkSession, layout: FeedLayout) -> BatchTable:
+    return BatchTable(spark, layout.decisions, DECISIONS)
+
+
+def _latest(added: DataFrame) -> DataFrame:
+    """The last row that batches added for each employee_id."""
+    return added.groupBy("employee_id").agg(F.max_by(F.struct(*DEM_COLS, "batch_id"), "batch_id").alias("row")).select("row.*")
+
+
+def added_demographics(spark: SparkSession, layout: FeedLayout) -> BatchTable:
+    return BatchTable(spark, layout.added_demographics, EMPLOYEE_DEMOGRAPHICS, merge=_latest)
 
 
 def start_propagation(
@@ -135,51 +160,47 @@ def start_propagation(
     purge_age: int | None = None,
 ) -> StreamingQuery:
     """Start the job; with ``purge_age`` each batch also applies the retention rule to the rows it adds."""
-    base = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.base_demographics)
-    known = base.select("employee_id", F.lit(True).alias("known")).distinct()
+    known = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.base_demographics).select(F.col("employee_id").cast("string"))
     decided = (
         table_stream(spark, feed_folder, "salary_feed", feed_glob, max_files_per_trigger)
-        .join(known, "employee_id", "left")
-        .select(*[F.col(c).cast("string") for c in SALARY_FEED.fieldNames()], F.coalesce("known", F.lit(False)).alias("known"))
-        .groupBy("employee_id", "known")
-        .applyInPandasWithState(decide, DECISION_TEXT, INSERT_TEXT, "update", GroupStateTimeout.NoTimeout)
+        .select(*[F.col(c).cast("string") for c in SALARY_FEED.fieldNames()])
+        .groupBy("employee_id")
+        .transformWithState(InsertDecider(), DECISION_TEXT, "Update", "None", known.distinct().groupBy("employee_id"))
         .select(*[F.col(f.name).cast(f.dataType) for f in SALARY_FEED.fields], "reason", F.col("reason").isNull().alias("accepted"))
     )
+    written, added = decisions(spark, layout), added_demographics(spark, layout)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        written = f"{layout.decisions}/batch_id={batch_id}"
-        batch.write.mode("overwrite").partitionBy("accepted").parquet(written)
-        added = bare_demographics(read_if_written(spark, written, DECISIONS).where("accepted"))
-        added = purge(added, purge_age) if purge_age is not None else added
-        added.write.mode("overwrite").parquet(f"{layout.added_demographics}/batch_id={batch_id}")
-
-    return (
-        decided.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", layout.checkpoint)
-        .trigger(**trigger_options(every))
-        .start()
-    )
+        written.write(batch, batch_id)
+        rows = bare_demographics(written.read().where((F.col("batch_id") == batch_id) & F.col("accepted")))
+        added.write(purge(rows, purge_age) if purge_age is not None else rows, batch_id)
+
+    with settings(spark, STATE_ON_DISK):
+        return (
+            decided.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", layout.checkpoint)
+            .trigger(**trigger_options(every))
+            .start()
+        )
 
 
 def accepted_inserts(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     """The accepted insert of each new employee_id: the first applied of all that batches accepted."""
-    written = read_if_written(spark, layout.decisions, DECISIONS).where("accepted")
+    written = decisions(spark, layout).read().where("accepted")
     best = written.groupBy("employee_id").agg(F.min(F.struct(*INSERT_ORDER)).alias("first"))
     return best.select("employee_id", "first.*").select(*SALARY_FEED.fieldNames())
 
 
 def rejected_inserts(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     """Every rejected insert with its reason."""
-    return read_if_written(spark, layout.decisions, DECISIONS).where("NOT accepted").drop("accepted")
+    return decisions(spark, layout).read().where("NOT accepted").drop("accepted", "batch_id")
 
 
 def current_demographics(spark: SparkSession, layout: FeedLayout, purged: bool = False) -> DataFrame:
     """Starting rows, or what the purge left of them, and the latest row of each employee_id added since."""
     base = spark.read.schema(EMPLOYEE_DEMOGRAPHICS).parquet(layout.purged_demographics if purged else layout.base_demographics)
-    added = read_if_written(spark, layout.added_demographics, ADDED)
-    latest = added.groupBy("employee_id").agg(F.max_by(F.struct(*DEM_COLS), "batch_id").alias("row")).select("row.*")
-    return base.select(*DEM_COLS).unionByName(latest)
+    return base.select(*DEM_COLS).unionByName(_latest(added_demographics(spark, layout).read()).select(*DEM_COLS))
 
 
 def current_salary(spark: SparkSession, layout: FeedLayout) -> DataFrame:

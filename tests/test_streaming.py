@@ -4,10 +4,13 @@ import glob
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from reference import normalized
 
 from rollcall.plans import cleaning, maintenance, reports
 from rollcall.sources import tables
+from rollcall.sources.batches import BatchTable
 from rollcall.sources.schemas import LAYOFFS
 from rollcall.streaming import layoffs as layoffs_stream
 from rollcall.streaming import propagate
@@ -104,6 +107,8 @@ def test_insert_stream_decides_by_insert_time_not_arrival(spark, data_root, scra
 
     stage_files(files, live, 1)
     propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1).awaitTermination()
+    # The starting ids were loaded with the first batch: what later stands in their folder is never looked at.
+    spark.createDataFrame(tables.salary_feed(spark, base).select("employee_id").collect()).write.mode("append").parquet(layout.base_demographics)
     stage_files(files, live, 3)
     propagate.start_propagation(spark, live, layout, feed_glob="feed-*.parquet", max_files_per_trigger=1).awaitTermination()
     drop_last_commit(layout.checkpoint)
@@ -112,8 +117,8 @@ def test_insert_stream_decides_by_insert_time_not_arrival(spark, data_root, scra
     batch = maintenance.propagate_inserts(
         tables.salaries(spark, base), tables.demographics(spark, base), tables.salary_feed(spark, base)
     )
-    got = propagate.current_demographics(spark, layout)
-    assert normalized(got.collect()) == normalized(batch.demographics.collect())
+    got = propagate._latest(propagate.added_demographics(spark, layout).read()).select(*maintenance.DEM_COLS)
+    assert normalized(tables.demographics(spark, base).unionByName(got).collect()) == normalized(batch.demographics.collect())
     assert normalized(propagate.current_salary(spark, layout).collect()) == normalized(batch.salary.collect())
     rejected = propagate.rejected_inserts(spark, layout)
     assert normalized(rejected.collect()) == normalized(batch.rejected.select(*rejected.columns).collect())
@@ -132,8 +137,7 @@ def test_timed_retention_purges_at_each_batch_and_after_a_restart(spark, small,
             stage_files(files, live, n)
             query.processAllAvailable()
         query.stop()
-    batches = glob.glob(f"{layout.added_demographics}/batch_id=*")
-    assert len(batches) >= 3
+    assert propagate.added_demographics(spark, layout).folders()[-1][1] >= 2
     inserted = maintenance.propagate_inserts(
         tables.salaries(spark, small), tables.demographics(spark, small), tables.salary_feed(spark, small)
     )
@@ -141,6 +145,27 @@ def test_timed_retention_purges_at_each_batch_and_after_a_restart(spark, small,
     assert normalized(got.collect()) == normalized(maintenance.purge(inserted.demographics).collect())
 
 
+def test_batch_table_merges_replays_and_keeps_few_folders(spark, scratch):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("value", T.StringType())])
+    latest = lambda rows: rows.groupBy("id").agg(F.max_by(F.struct("value", "batch_id"), "batch_id").alias("row")).select("id", "row.*")
+    table = BatchTable(spark, f"{scratch}/table", schema, merge=latest, fan=3)
+    assert table.read().count() == 0
+    expected = {}
+    for n in range(30):
+        rows = {n % 7: f"v{n}", 100 + n: "new"}
+        table.write(spark.createDataFrame(list(rows.items()), schema).coalesce(1), n)
+        expected |= rows
+        if n in (8, 26, 28):  # runs again after its folders have merged
+            BatchTable(spark, f"{scratch}/table", schema, merge=latest, fan=3).write(spark.createDataFrame([(1, "replayed")], schema), n)
+        if n % 4 == 0:
+            assert {r["id"]: r["value"] for r in latest(table.read()).collect()} == expected
+    assert table.folders() == [(0, 26), (27, 29)]
+    assert len(os.listdir(f"{scratch}/table")) < 12
+    os.remove(f"{scratch}/table/27-29/_SUCCESS")  # as if the merge had been cut off
+    assert table.folders() == [(0, 26), (27, 27), (28, 28), (29, 29)]
+    assert {r["id"]: r["value"] for r in latest(table.read()).collect()} == expected
+
+
 def test_retention_stream_keeps_new_rows_and_purges_old(spark, data_root):
     base = f"{data_root}/sf0.001"
     out = propagate.retention_purge_stream_job(spark, base)
