@@ -5,15 +5,17 @@ a NULL industry may be filled by a donor that arrives later, and a late row
 can change a month that was already reported; the results must equal a batch
 run over everything received, however the rows were split.
 
-Every step of the cleaning job is local to one company (copies share a
-company, and industries are filled from the same company), so rows are
-staged in buckets of equally compared company names.  Each micro-batch
-appends its rows to the staging area (in a folder named after the batch id,
-so a replay rewrites rather than adds), then re-cleans only the buckets it
-touched, reading no others, and overwrites just those partitions of the
-cleaned table.  It also rewrites those buckets' monthly partial sums and
-writes the rolling report summed from them; the report's window runs over
-one row per month.  A batch may be empty or hold no row that survives.
+Spark's state store keeps the binary-smallest row of each group of copies, under
+a 128-bit hash that is equal for texts which compare equal.  A micro-batch looks
+up only the groups it brings, standardises the rows that are new or have
+become their group's smallest, and appends them to the cleaned table.  Nothing
+received before is cleaned again, whether a company has ten rows or a tenth of all.
+Readers take the last row of each group, fill missing industries from the
+company's other rows and leave out rows without measures.
+
+Copies share their date and headcount, so a month's total changes only by groups
+that are new: each batch adds their sums, and the report is a running total over
+one row per month.
 """
 
 from __future__ import annotations
@@ -25,32 +27,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.text import ci
+from rollcall.functions.text import blank_to_null, ci
 from rollcall.operators.grouping import running_total
-from rollcall.plans.cleaning import clean_layoffs
+from rollcall.operators.mutations import backfill, drop_empty, update_column
+from rollcall.plans.cleaning import MEASURES, standardize
 from rollcall.session import scratch_path
+from rollcall.sources.batches import BatchTable
 from rollcall.sources.schemas import CLEAN_LAYOFFS, LAYOFF_COLUMNS, LAYOFFS
-from rollcall.sources.snapshots import read_if_written
 from rollcall.streaming.sources import table_stream, trigger_options
+from rollcall.streaming.state import COLLATED_HASHES, STATE_ON_DISK, settings
 
-DEFAULT_BUCKETS = 64
-BUCKET = T.StructField("bucket", T.IntegerType())
+COPY_KEY = ["copy_high", "copy_low"]
+SURVIVORS = T.StructType([*(T.StructField(k, T.LongType()) for k in COPY_KEY), T.StructField("is_new", T.BooleanType()), *CLEAN_LAYOFFS.fields])
 MONTHLY = T.StructType([T.StructField("month", T.StringType()), T.StructField("total_off", T.LongType())])
 REPORT = T.StructType([*MONTHLY.fields, T.StructField("rolling_total", T.LongType())])
 
 
 @dataclass(frozen=True)
 class LayoffsLayout:
-    root: str
-    buckets: int = DEFAULT_BUCKETS
+    """Folders of one job under its root."""
 
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
+    root: str
 
     @property
-    def cleaned(self) -> str:
-        return f"{self.root}/cleaned"
+    def survivors(self) -> str:
+        return f"{self.root}/survivors"
 
     @property
     def monthly(self) -> str:
@@ -65,49 +66,39 @@ class LayoffsLayout:
         return f"{self.root}/_checkpoints/layoffs"
 
 
-def company_bucket(df: DataFrame, buckets: int) -> DataFrame:
-    """Add ``bucket``, the same for all spellings that compare equal; rows without a company go to 0.
+def _last_of_each(rows: DataFrame) -> DataFrame:
+    columns = [c for c in rows.columns if c not in COPY_KEY]
+    return rows.groupBy(*COPY_KEY).agg(F.max_by(F.struct(*columns), "batch_id").alias("row")).select(*COPY_KEY, "row.*")
 
-    Spark's shuffle places equal names of the collation together, whatever their bytes, so the number
-    of the partition that a distinct name lands in serves as its bucket.
-    """
-    names = df.select(F.trim("company").alias("__name")).where(F.col("__name").isNotNull()).distinct()
-    placed = names.repartition(buckets, ci("__name")).select("__name", F.spark_partition_id().alias("__bucket"))
-    joined = df.join(placed, F.trim(df["company"]) == placed["__name"], "left")
-    return joined.select(*df.columns, F.coalesce("__bucket", F.lit(0)).alias("bucket"))
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("month").agg(F.sum("total_off").alias("total_off"), F.max("batch_id").alias("batch_id"))
 
 
-def monthly_partials(cleaned: DataFrame) -> DataFrame:
-    """Per bucket and month: the sum of headcounts (NULL when all are NULL)."""
-    dated = cleaned.where(F.col("date").isNotNull())
-    return dated.groupBy("bucket", F.date_format("date", "yyyy-MM").alias("month")).agg(
-        F.sum("total_laid_off").cast("bigint").alias("total_off")
-    )
+def _of_last_batch(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("batch_id") == F.lit(rows.agg(F.max("batch_id")).first()[0]))
 
 
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+def survivors(spark: SparkSession, layout: LayoffsLayout) -> BatchTable:
+    return BatchTable(spark, layout.survivors, SURVIVORS, merge=_last_of_each)
 
 
-def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, buckets: list[int]) -> DataFrame:
-    """The rows of some buckets; the scan opens no other partition."""
-    rows = read_if_written(spark, path, T.StructType([*schema.fields, BUCKET]))
-    return rows.where(F.col("bucket").isin(buckets))
+def monthly(spark: SparkSession, layout: LayoffsLayout) -> BatchTable:
+    return BatchTable(spark, layout.monthly, MONTHLY, merge=_summed)
 
 
-def process_batch(spark: SparkSession, layout: LayoffsLayout, batch: DataFrame, batch_id: int) -> None:
-    """Stage one micro-batch, rebuild the buckets it touched and write the report."""
-    staged = f"{layout.staging}/batch_id={batch_id}"
-    company_bucket(batch.select(*LAYOFF_COLUMNS), layout.buckets).write.mode("overwrite").partitionBy("bucket").parquet(staged)
-    arrived = read_if_written(spark, staged, T.StructType([*LAYOFFS.fields, BUCKET]))
-    touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]  # at most layout.buckets
-    if touched:
-        affected = _read_buckets(spark, layout.staging, LAYOFFS, touched).select(*LAYOFF_COLUMNS)
-        _overwrite_buckets(company_bucket(clean_layoffs(affected), layout.buckets), layout.cleaned)
-        _overwrite_buckets(monthly_partials(_read_buckets(spark, layout.cleaned, CLEAN_LAYOFFS, touched)), layout.monthly)
-    monthly = read_if_written(spark, layout.monthly, MONTHLY).groupBy("month").agg(F.sum("total_off").alias("total_off"))
-    report = running_total(monthly, "month", "total_off", "rolling_total")
-    report.coalesce(1).write.mode("overwrite").parquet(f"{layout.report}/batch_id={batch_id}")
+def reports(spark: SparkSession, layout: LayoffsLayout) -> BatchTable:
+    return BatchTable(spark, layout.report, REPORT, merge=_of_last_batch)
+
+
+def smallest_copies(rows: DataFrame) -> DataFrame:
+    """The smallest row of each group of copies, with the times when the group's first and last row arrived.
+
+    NULLs leave a hash as it was, so the hash also takes where they are.
+    """
+    values = [x for f in LAYOFFS.fields for x in (F.isnull(f.name), ci(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name))]
+    keyed = rows.select(*(F.xxhash64(F.lit(k), *values).alias(k) for k in COPY_KEY), F.struct(*LAYOFF_COLUMNS).alias("row"), F.current_timestamp().alias("arrived"))
+    return keyed.groupBy(*COPY_KEY).agg(F.min("row").alias("row"), F.min("arrived").alias("first"), F.max("arrived").alias("last"))
 
 
 def start(
@@ -118,24 +109,37 @@ def start(
     every: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    stream = table_stream(spark, folder, "layoffs", glob, max_files_per_trigger)
-    return (
-        stream.writeStream.foreachBatch(lambda batch, batch_id: process_batch(spark, layout, batch, batch_id))
-        .option("checkpointLocation", layout.checkpoint)
-        .trigger(**trigger_options(every))
-        .start()
-    )
+    """Start the job; a date that does not parse fails the batch that brings it, before anything is written."""
+    cleaned, by_month, written = (table(spark, layout) for table in (survivors, monthly, reports))
+
+    def process_batch(changed: DataFrame, batch_id: int) -> None:
+        rows = standardize(changed.select(*COPY_KEY, (F.col("first") == F.col("last")).alias("is_new"), "row.*"))
+        cleaned.write(update_column(rows, "industry", blank_to_null("industry")), batch_id)
+        new = drop_empty(cleaned.read().where((F.col("batch_id") == batch_id) & F.col("is_new") & F.col("date").isNotNull()), MEASURES)
+        by_month.write(new.groupBy(F.date_format("date", "yyyy-MM").alias("month")).agg(F.sum("total_laid_off").alias("total_off")), batch_id)
+        total = _summed(by_month.read()).select("month", "total_off")
+        written.write(running_total(total, "month", "total_off", "rolling_total").coalesce(1), batch_id)
+
+    with settings(spark, STATE_ON_DISK | COLLATED_HASHES):
+        return (
+            smallest_copies(table_stream(spark, folder, "layoffs", glob, max_files_per_trigger))
+            .writeStream.outputMode("update")
+            .foreachBatch(process_batch)
+            .option("checkpointLocation", layout.checkpoint)
+            .trigger(**trigger_options(every))
+            .start()
+        )
 
 
 def cleaned_table(spark: SparkSession, layout: LayoffsLayout) -> DataFrame:
-    return read_if_written(spark, layout.cleaned, CLEAN_LAYOFFS)
+    """The cleaned table as of the latest batch."""
+    rows = _last_of_each(survivors(spark, layout).read()).select(*LAYOFF_COLUMNS)
+    return drop_empty(backfill(rows, "industry", ["company"]), MEASURES)
 
 
 def rolling_report(spark: SparkSession, layout: LayoffsLayout) -> DataFrame:
     """The report that the latest batch wrote."""
-    reports = read_if_written(spark, layout.report, T.StructType([*REPORT.fields, T.StructField("batch_id", T.LongType())]))
-    latest = reports.agg(F.max("batch_id").alias("batch_id"))
-    return reports.join(F.broadcast(latest), "batch_id").select(*REPORT.fieldNames()).orderBy("month")
+    return _of_last_batch(reports(spark, layout).read()).select(*REPORT.fieldNames()).orderBy("month")
 
 
 def _run(spark: SparkSession, base_dir: str, name: str) -> LayoffsLayout:

@@ -51,7 +51,7 @@ def test_incremental_clean_over_batches_restart_and_replay(spark, data_root, scr
     base = f"{data_root}/sf0.001"
     files = split_into_files(f"{base}/layoffs.parquet", f"{scratch}/src", "layoffs", 4)
     live = f"{scratch}/live"
-    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job", buckets=8)
+    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job")
 
     stage_files(files, live, 2)
     layoffs_stream.start(spark, live, layout, glob="layoffs-*.parquet", max_files_per_trigger=1).awaitTermination()
@@ -78,9 +78,10 @@ def test_incremental_clean_with_equal_spellings_and_batches_without_results(spar
         [report("Moller", None, 7), report("Łódź", "Food", 2, "4/1/2022"), report(None, None, 1, None)],
         [report("Lodz", "food", 2, "4/1/2022"), report("Acme", "", 3, "2/1/2022")],
     ]
-    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job", buckets=8)
+    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job")
     for number, rows in enumerate(batches):
-        layoffs_stream.process_batch(spark, layout, spark.createDataFrame(rows, LAYOFFS), number)
+        spark.createDataFrame(rows, LAYOFFS).coalesce(1).write.parquet(f"{scratch}/live/{number}")
+        layoffs_stream.start(spark, f"{scratch}/live/*", layout, glob="*.parquet").awaitTermination()
         expected = cleaning.clean_layoffs(spark.createDataFrame(sum(batches[: number + 1], []), LAYOFFS))
         assert normalized(layoffs_stream.cleaned_table(spark, layout).collect()) == normalized(expected.collect())
         report_rows = [tuple(r) for r in layoffs_stream.rolling_report(spark, layout).collect()]
@@ -88,13 +89,21 @@ def test_incremental_clean_with_equal_spellings_and_batches_without_results(spar
     assert report_rows == [("2022-02", 3, 3), ("2022-03", 7, 10), ("2022-04", 2, 12)]
 
 
-def test_batches_open_only_the_buckets_they_touch(spark, small, scratch):
-    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job", buckets=8)
-    layoffs_stream.process_batch(spark, layout, tables.layoffs(spark, small), 0)
-    rows = layoffs_stream._read_buckets(spark, layout.staging, LAYOFFS, [3])
-    plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert "bucket" in plan.split("PartitionFilters: [")[1].split("]")[0]
-    assert 0 < len(rows.inputFiles()) and {r.bucket for r in rows.select("bucket").distinct().collect()} == {3}
+def test_a_batch_cleans_no_rows_of_the_past(spark, scratch):
+    # Reports made up for the test: one company with all rows so far, then a few more of it.
+    def batch(first, n):
+        rows = [("Acme", "Oslo", None, i, None, "3/6/2022", "Seed", "Norway", 5) for i in range(first, first + n)]
+        spark.createDataFrame(rows, LAYOFFS).coalesce(1).write.parquet(f"{scratch}/live/{first}")
+        query = layoffs_stream.start(spark, f"{scratch}/live/*", layout, glob="*.parquet")
+        query.awaitTermination()
+        return sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress)
+
+    layout = layoffs_stream.LayoffsLayout(f"{scratch}/job")
+    assert batch(0, 3000) == 3000
+    assert batch(2995, 10) == 10
+    last = layoffs_stream.survivors(spark, layout).read().where("batch_id > 0")
+    assert last.count() == 10 and last.where("is_new").count() == 5
+    assert layoffs_stream.cleaned_table(spark, layout).count() == 3005
 
 
 def test_insert_stream_decides_by_insert_time_not_arrival(spark, data_root, scratch):
