@@ -20,10 +20,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollcall.functions.text import ci
 from rollcall.operators.spelling import with_canonical_keys
 
 
@@ -72,15 +73,27 @@ def number_copies(
     return spread.select(*cols, F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias(out))
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str] | None = None, order: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per group of copies: the smallest in ``order``.
+#: Columns that name a group of copies.
+COPY_KEY = ["copy_high", "copy_low"]
+
+
+def copy_key(df: DataFrame) -> list[Column]:
+    """A 128-bit hash of each row, equal for rows that are copies on all columns.
+
+    Text is hashed by what the collation compares; this holds for what runs under
+    ``COLLATED_HASHES``.  NULLs leave a hash as it was, so where they are is hashed too.
+    """
+    each = [F.coalesce(F.xxhash64(ci(c) if _is_text(df, c) else F.col(c)), F.lit(0)) for c in df.columns]
+    nulls = [F.isnull(c) for c in df.columns]
+    return [F.xxhash64(F.lit(k), *each, *nulls).alias(k) for k in COPY_KEY]
+
+
+def deduplicate(df: DataFrame) -> DataFrame:
+    """Keep one row per group of copies: the binary-smallest, column by column.
 
     An aggregate rather than a window, so copies are combined map-side before
     the shuffle and a large group of copies never lands whole on one task.
+    Holds for what runs under ``COLLATED_HASHES``.
     """
-    cols = df.columns
-    keys = list(keys or cols)
-    order = list(order or keys + [c for c in cols if c not in keys])
-    keyed, group_cols = _keyed(df, keys)
-    smallest = keyed.groupBy(*group_cols).agg(F.min(F.struct(*order)).alias("__row")).select("__row.*")
-    return smallest.select(*cols)
+    keyed = df.select(*copy_key(df), F.struct(*df.columns).alias("__row"))
+    return keyed.groupBy(*COPY_KEY).agg(F.min("__row").alias("__row")).select("__row.*")

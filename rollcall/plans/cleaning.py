@@ -7,9 +7,8 @@ from 'united states...' countries; (5) parse the month/day/year date;
 same company; (8) drop rows with neither headcount nor percentage.  Text
 comparisons ignore case and accents; leading and trailing spaces count.
 
-The dictionaries of distinct spellings are built and checkpointed when the job
-is planned; the steps on rows then form one plan, with one shuffle for the
-copies and one small donor aggregate for the fill.
+Steps 1 to 5 are written when the job is planned, with one shuffle for the copies;
+the others form one plan on what was written, with one small donor aggregate for the fill.
 """
 
 from __future__ import annotations
@@ -19,11 +18,11 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import parse_mdy
 from rollcall.functions.text import blank_to_null, ci, ci_equals, ci_startswith, strip_trailing
-from rollcall.operators.duplicates import number_copies
+from rollcall.operators.duplicates import deduplicate, number_copies
 from rollcall.operators.grouping import collated_aggregate, collated_distinct
 from rollcall.operators.mutations import backfill, drop_empty, update_column, update_where
-from rollcall.operators.spelling import with_canonical_keys
 from rollcall.plans.reference_sql import fold
+from rollcall.session import COLLATED_HASHES, settings
 from rollcall.sources import tables
 from rollcall.sources.schemas import LAYOFF_COLUMNS
 from rollcall.sources.snapshots import snapshot
@@ -34,56 +33,20 @@ PROBE_KEYS = ["company", "industry", "total_laid_off", "percentage_laid_off", "d
 
 
 def standardize(df: DataFrame, strict_dates: bool = True) -> DataFrame:
-    """Steps 2-5 row by row: trim company, canonical crypto industry, US country dots, typed date.
-
-    :func:`dedup_and_standardize` applies the same rules through the spelling
-    dictionaries; this form suits inputs that are already deduplicated.
-    """
+    """Steps 2-5 row by row: trim company, canonical crypto industry, US country dots, typed date."""
     df = update_column(df, "company", F.trim("company"))
     df = update_where(df, "industry", F.lit("Crypto"), ci_startswith("industry", "crypto"))
     df = update_where(df, "country", strip_trailing("country", "."), ci_startswith("country", "united states"))
     return update_column(df, "date", parse_mdy("date", strict=strict_dates))
 
 
-def _is_crypto(v):
-    return ci_startswith(v, "crypto")
-
-
-def _is_united_states(v):
-    return ci_startswith(v, "united states")
-
-
 def dedup_and_standardize(raw: DataFrame, strict_dates: bool = True) -> DataFrame:
-    """Steps 1-5 in one pass.
-
-    The text columns are dictionary-encoded once: each distinct spelling gets
-    its canonical form (for grouping copies on binary keys) and the
-    value-only rules of steps 3-5 (crypto prefix, US country prefix, date
-    parse) are evaluated on distinct values rather than on every row.  A date
-    that does not parse fails while the dictionary is built, before any
-    output is written.
+    """Steps 1-5, written once, since the steps after them need the rows several times.
+
+    A date that does not parse fails this write, whatever columns are used later.
     """
-    text = [c for c in LAYOFF_COLUMNS if c not in ("total_laid_off", "funds_raised_millions")]
-    derived = {
-        "industry": {"__crypto": _is_crypto},
-        "country": {"__us": _is_united_states},
-        "date": {"__date": lambda v: parse_mdy(v, strict=strict_dates)},
-    }
-    keyed = with_canonical_keys(raw.select(*LAYOFF_COLUMNS), text, derived=derived)
-    group_cols = [f"__k_{c}" if c in text else c for c in LAYOFF_COLUMNS]
-    carried = ["__crypto", "__us", "__date"]
-    row = keyed.groupBy(*group_cols).agg(F.min(F.struct(*LAYOFF_COLUMNS, *carried)).alias("__row")).select("__row.*")
-    return row.select(
-        F.trim("company").alias("company"),
-        "location",
-        F.when(F.coalesce("__crypto", F.lit(False)), F.lit("Crypto")).otherwise(F.col("industry")).alias("industry"),
-        "total_laid_off",
-        "percentage_laid_off",
-        F.col("__date").alias("date"),
-        "stage",
-        F.when(F.coalesce("__us", F.lit(False)), strip_trailing("country", ".")).otherwise(F.col("country")).alias("country"),
-        "funds_raised_millions",
-    )
+    with settings(raw.sparkSession, COLLATED_HASHES):
+        return snapshot(standardize(deduplicate(raw.select(*LAYOFF_COLUMNS)), strict_dates), "layoffs_standardized")
 
 
 def clean_layoffs(raw: DataFrame, file_order: bool = False, strict_dates: bool = True) -> DataFrame:
@@ -103,7 +66,7 @@ def clean_layoffs(raw: DataFrame, file_order: bool = False, strict_dates: bool =
 
 
 def cleaned(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned layoffs of ``base_dir``; its spelling dictionaries are built when this is called."""
+    """The cleaned layoffs of ``base_dir``; copies are dropped and rows standardised when this is called."""
     return clean_layoffs(tables.layoffs(spark, base_dir))
 
 

@@ -27,17 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rollcall.functions.text import blank_to_null, ci
+from rollcall.functions.text import blank_to_null
+from rollcall.operators.duplicates import COPY_KEY, copy_key
 from rollcall.operators.grouping import running_total
 from rollcall.operators.mutations import backfill, drop_empty, update_column
 from rollcall.plans.cleaning import MEASURES, standardize
-from rollcall.session import scratch_path
+from rollcall.session import COLLATED_HASHES, scratch_path, settings
 from rollcall.sources.batches import BatchTable
-from rollcall.sources.schemas import CLEAN_LAYOFFS, LAYOFF_COLUMNS, LAYOFFS
-from rollcall.streaming.sources import table_stream, trigger_options
-from rollcall.streaming.state import COLLATED_HASHES, STATE_ON_DISK, settings
+from rollcall.sources.schemas import CLEAN_LAYOFFS, LAYOFF_COLUMNS
+from rollcall.streaming.sources import STATE_ON_DISK, table_stream, trigger_options
 
-COPY_KEY = ["copy_high", "copy_low"]
 SURVIVORS = T.StructType([*(T.StructField(k, T.LongType()) for k in COPY_KEY), T.StructField("is_new", T.BooleanType()), *CLEAN_LAYOFFS.fields])
 MONTHLY = T.StructType([T.StructField("month", T.StringType()), T.StructField("total_off", T.LongType())])
 REPORT = T.StructType([*MONTHLY.fields, T.StructField("rolling_total", T.LongType())])
@@ -92,12 +91,8 @@ def reports(spark: SparkSession, layout: LayoffsLayout) -> BatchTable:
 
 
 def smallest_copies(rows: DataFrame) -> DataFrame:
-    """The smallest row of each group of copies, with the times when the group's first and last row arrived.
-
-    NULLs leave a hash as it was, so the hash also takes where they are.
-    """
-    values = [x for f in LAYOFFS.fields for x in (F.isnull(f.name), ci(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name))]
-    keyed = rows.select(*(F.xxhash64(F.lit(k), *values).alias(k) for k in COPY_KEY), F.struct(*LAYOFF_COLUMNS).alias("row"), F.current_timestamp().alias("arrived"))
+    """The smallest row of each group of copies, with the times when the group's first and last row arrived."""
+    keyed = rows.select(*copy_key(rows), F.struct(*LAYOFF_COLUMNS).alias("row"), F.current_timestamp().alias("arrived"))
     return keyed.groupBy(*COPY_KEY).agg(F.min("row").alias("row"), F.min("arrived").alias("first"), F.max("arrived").alias("last"))
 
 

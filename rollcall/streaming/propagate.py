@@ -39,13 +39,12 @@ from rollcall.plans.maintenance import (
     bare_demographics,
     purge,
 )
-from rollcall.session import scratch_path
+from rollcall.session import scratch_path, settings
 from rollcall.sources import tables
 from rollcall.sources.schemas import EMPLOYEE_DEMOGRAPHICS, SALARY_FEED
 from rollcall.sources.batches import BatchTable
 from rollcall.sources.snapshots import path_exists
-from rollcall.streaming.sources import table_stream, trigger_options
-from rollcall.streaming.state import STATE_ON_DISK, settings
+from rollcall.streaming.sources import STATE_ON_DISK, table_stream, trigger_options
 
 NUMBERS = {"salary", "dept_id"}
 REASON = T.StructField("reason", T.StringType())

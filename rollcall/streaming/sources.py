@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.sources.schemas import TABLES
 
+#: Keeps the state of streaming jobs on the executors' disks instead of in memory.
+STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
 
 def table_stream(
     spark: SparkSession,

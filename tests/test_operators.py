@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rollcall import session
 from rollcall.operators.clustering import spelling_clusters
 from rollcall.operators.duplicates import deduplicate, number_copies
 from rollcall.operators.keys import consecutive_ids
@@ -47,10 +48,11 @@ def test_number_copies_matches_brute_force(spark, rows):
 @given(rows=ROWS)
 def test_deduplicate_is_idempotent_and_keeps_one_per_group(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
-    once = deduplicate(df)
-    twice = deduplicate(once)
-    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
-    assert once.count() == len({(fold(a), fold(b), v) for a, b, v in rows})
+    with session.settings(spark, session.COLLATED_HASHES):
+        once = deduplicate(df)
+        twice = deduplicate(once)
+        assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+        assert once.count() == len({(fold(a), fold(b), v) for a, b, v in rows})
 
 
 @settings(max_examples=12, deadline=None)
