@@ -2,10 +2,11 @@
 
 A window partitioned by a low-cardinality key (gender, say) puts each key's
 rows on a single task.  These helpers split the ordering key into fixed-width
-buckets instead: windows run per (group, bucket), bucket totals are summed
-over the (few) buckets before each one, and the two are added.  Every window
-then holds at most one bucket's rows, and the bucket table has one row per
-group and bucket.
+buckets instead: windows run per (group, bucket), and each bucket's offset is
+the sum of the buckets before it.  The offsets are a prefix scan in two levels:
+buckets are summed within spans of buckets, and spans among each other.  With
+the default width a window holds 4,096 keys, 4,096 buckets or, at the top, one
+row for every 16 million keys of the ordering column's range.
 """
 
 from __future__ import annotations
@@ -28,6 +29,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
+def sums_before(buckets: DataFrame, groups: Sequence[str], values: Sequence[str], width: int) -> DataFrame:
+    """``groups``, ``__b`` and, for each of ``values``, its sum over the group's buckets before ``__b`` (0 without any)."""
+    spans = buckets.withColumn("__span", F.floor(F.col("__b") / F.lit(width)))
+    in_span = Window.partitionBy(*groups, "__span").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    in_group = Window.partitionBy(*groups).orderBy("__span").rowsBetween(Window.unboundedPreceding, -1)
+    above = spans.groupBy(*groups, "__span").agg(*[F.sum(v).alias(v) for v in values])
+    above = above.select(*groups, "__span", *[F.sum(v).over(in_group).alias(f"__above{v}") for v in values])
+    within = spans.select(*groups, "__span", "__b", *[F.sum(v).over(in_span).alias(v) for v in values])
+    total = [(F.coalesce(v, F.lit(0)) + F.coalesce(f"__above{v}", F.lit(0))).alias(v) for v in values]
+    return join_null_safe(within, above, [*groups, "__span"]).select(*groups, "__b", *total)
+
+
 def running_sum_by_key(
     df: DataFrame,
     groups: Sequence[Column],
@@ -49,17 +62,8 @@ def running_sum_by_key(
         .agg(F.sum(value_col).alias("__v"), F.count(value_col).alias("__c"))
         .withColumn("__b", F.floor(F.col(order_col) / F.lit(bucket_width)))
     )
-    before = Window.partitionBy(*gnames).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    buckets = (
-        per_key.groupBy(*gnames, "__b")
-        .agg(F.sum("__v").alias("__bv"), F.sum("__c").alias("__bc"))
-        .select(
-            *gnames,
-            "__b",
-            F.coalesce(F.sum("__bv").over(before), F.lit(0)).alias("__ov"),
-            F.coalesce(F.sum("__bc").over(before), F.lit(0)).alias("__oc"),
-        )
-    )
+    buckets = per_key.groupBy(*gnames, "__b").agg(F.sum("__v").alias("__ov"), F.sum("__c").alias("__oc"))
+    buckets = sums_before(buckets, gnames, ["__ov", "__oc"], bucket_width)
     within = Window.partitionBy(*gnames, "__b").orderBy(order_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -94,12 +98,8 @@ def row_number_by_key(
     keyed = df.select("*", *[g.alias(n) for g, n in zip(groups, gnames)]).withColumn(
         "__b", F.floor(F.col(order_col) / F.lit(bucket_width))
     )
-    before = Window.partitionBy(*gnames).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        keyed.groupBy(*gnames, "__b")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .select(*gnames, "__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    )
+    sizes = keyed.groupBy(*gnames, "__b").agg(F.count(F.lit(1)).alias("__off"))
+    offsets = sums_before(sizes, gnames, ["__off"], bucket_width)
     within = Window.partitionBy(*gnames, "__b").orderBy(order_col)
     numbered = keyed.withColumn("__rn", F.row_number().over(within))
     return (

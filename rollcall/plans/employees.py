@@ -24,6 +24,7 @@ from rollcall.plans.reference_sql import exact_mean as exact_mean_sql
 from rollcall.plans.reference_sql import fold
 from rollcall.sources import tables
 from rollcall.sources.schemas import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_SALARY
+from rollcall.sources.snapshots import snapshot
 
 DEM_COLS = [f.name for f in EMPLOYEE_DEMOGRAPHICS.fields]
 SAL_COLS = [f.name for f in EMPLOYEE_SALARY.fields]
@@ -220,6 +221,34 @@ def gender_salary_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return stats.toDF("gender", "avg_sal", "max_sal", "min_sal", "count_sal")
 
 
+def gender_pay_gap_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Split the gap between men's and women's mean salary by occupation, into different jobs and different pay.
+
+    For each occupation, ``from_jobs`` is the difference in the shares of men and women who have it, times its mean
+    pay; ``from_pay`` is the difference in their pay for it, times its mean share.  All of them add up to the
+    gap.  Where one gender has nobody in an occupation, the other's mean stands for both.
+    """
+    paid = _joined(spark, base_dir).where("salary IS NOT NULL")
+    sides = {"men": ci_equals("gender", "male"), "women": ci_equals("gender", "female")}
+    partial = {side: F.count_if(test) for side, test in sides.items()} | {f"__{side}": F.sum(F.when(test, F.col("salary"))) for side, test in sides.items()}
+    jobs = collated_aggregate(paid.where(sides["men"] | sides["women"]), ["occupation"], partial=partial, final={c: F.sum(c) for c in partial})
+    total = jobs.agg(F.sum("men").alias("__all_men"), F.sum("women").alias("__all_women")).where("__all_men > 0 AND __all_women > 0")
+    jobs = jobs.crossJoin(F.broadcast(total))  # one row
+    for side in sides:
+        jobs = jobs.withColumn(f"avg_{side}", F.when(F.col(side) > 0, F.col(f"__{side}") / F.col(side))).withColumn(f"__share_{side}", F.col(side) / F.col(f"__all_{side}"))
+    men, women = F.coalesce("avg_men", "avg_women"), F.coalesce("avg_women", "avg_men")
+    share_men, share_women = F.col("__share_men"), F.col("__share_women")
+    return jobs.select(
+        "occupation",
+        "men",
+        "women",
+        "avg_men",
+        "avg_women",
+        ((share_men - share_women) * (men + women) / 2).alias("from_jobs"),
+        ((men - women) * (share_men + share_women) / 2).alias("from_pay"),
+    )
+
+
 # ------------------------------------------------------------------ windows
 
 
@@ -227,10 +256,12 @@ def gender_avg_salary_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """``AVG(salary) OVER (PARTITION BY gender)`` on every joined row.
 
     The per-gender means come from a two-step aggregate and are joined back,
-    so a gender holding half the rows is never one task's window.
+    so a gender holding half the rows is never one task's window.  They are written
+    first: the planner then knows their size and sends the few rows to all tasks,
+    instead of shuffling everyone by gender.
     """
     joined = _joined(spark, base_dir)
-    means = gender_avg_salary(spark, base_dir).select(ci("gender").alias("__g"), "avg_salary")
+    means = snapshot(gender_avg_salary(spark, base_dir), "gender_avg_salary").select(ci("gender").alias("__g"), "avg_salary")
     keyed = joined.select("employee_id", "first_name", "last_name", "gender", ci("gender").alias("__g"))
     return join_null_safe(keyed, means, ["__g"]).drop("__g")
 
@@ -597,3 +628,14 @@ SELECT pd.department_id, pd.department_name, CAST(count(sal.employee_id) AS BIGI
        CASE WHEN count(sal.salary) > 0 THEN {exact_mean_sql('sum(sal.salary)', 'count(sal.salary)')} END AS avg_salary
 FROM parks_departments pd LEFT JOIN employee_salary sal ON sal.dept_id = pd.department_id
 GROUP BY pd.department_id, pd.department_name"""
+
+GENDER_PAY_GAP_SOURCES_SQL = f"""
+WITH paid AS (SELECT occupation, salary, {fold('gender')} = 'male' AS man FROM employee_demographics
+              JOIN employee_salary USING (employee_id) WHERE salary IS NOT NULL AND {fold('gender')} IN ('male', 'female')),
+jobs AS (SELECT min(occupation) AS occupation, count(*) FILTER (man) AS men, count(*) FILTER (NOT man) AS women,
+                avg(salary) FILTER (man) AS avg_men, avg(salary) FILTER (NOT man) AS avg_women
+         FROM paid GROUP BY {fold('occupation')}),
+shares AS (SELECT *, men / sum(men) OVER () AS m, women / sum(women) OVER () AS w,
+                  coalesce(avg_men, avg_women) AS a, coalesce(avg_women, avg_men) AS b FROM jobs)
+SELECT occupation, men, women, avg_men, avg_women, (m - w) * (a + b) / 2 AS from_jobs, (a - b) * (m + w) / 2 AS from_pay
+FROM shares WHERE (SELECT bool_or(man) AND bool_or(NOT man) FROM paid)"""

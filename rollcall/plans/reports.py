@@ -44,8 +44,11 @@ def date_range(df: DataFrame) -> DataFrame:
 
 
 def total_by(df: DataFrame, column: str) -> DataFrame:
-    """Total laid off per spelling group of ``column``, largest first, NULL last."""
-    return collated_totals(df, [column], [], MEASURE, MEASURE).orderBy(F.col(MEASURE).desc_nulls_last())
+    """Total laid off per spelling group of ``column``, largest first, NULL last.
+
+    The column breaks ties, so that the groups without a total sort in many tasks.
+    """
+    return collated_totals(df, [column], [], MEASURE, MEASURE).orderBy(F.col(MEASURE).desc_nulls_last(), column)
 
 
 def total_by_year(df: DataFrame) -> DataFrame:
@@ -113,10 +116,66 @@ def company_layoff_waves_report(spark: SparkSession, base_dir: str) -> DataFrame
     return company_layoff_waves(cleaned(spark, base_dir))
 
 
+def layoff_return_times(waves: DataFrame) -> DataFrame:
+    """How long companies that cut jobs stay quiet before they cut again: wave, days, at_risk, returned, share_quiet.
+
+    The waiting time after a company's last wave is still open: it counts as long as it has lasted, up to the
+    latest date of all, and not as an end (the Kaplan-Meier estimate).  The windows see one row per
+    wave number and waiting time.
+    """
+    waves = snapshot(waves.select("company", "wave", "first_date", "last_date"), "layoff_waves")
+    following = F.lead("first_date").over(Window.partitionBy("company").orderBy("wave"))
+    latest = F.lit(waves.agg(F.max("last_date")).first()[0]).cast("date")
+    waits = waves.select("wave", F.datediff(F.coalesce(following, latest), "last_date").alias("days"), following.isNotNull().alias("ended"))
+    times = waits.groupBy("wave", "days").agg(F.count("*").alias("n"), F.count_if("ended").alias("returned"))
+    by_days = Window.partitionBy("wave").orderBy("days")
+    at_risk = F.sum("n").over(by_days.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    ended = times.withColumn("at_risk", at_risk).where("returned > 0")
+    quiet = F.product(1 - F.col("returned") / F.col("at_risk")).over(by_days.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ended.select("wave", "days", "at_risk", "returned", quiet.alias("share_quiet"))
+
+
+def layoff_return_times_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return layoff_return_times(company_layoff_waves_report(spark, base_dir))
+
+
+def missing_headcount_estimate(df: DataFrame) -> DataFrame:
+    """What company totals miss because reports give a share of the staff but no headcount.
+
+    A company's typical size is the median of headcount / share over its reports with both; reports with a share
+    alone are taken to be that share of it.  Rows without a company are left out.  The median keeps one
+    count per distinct size, and is combined before rows move.
+    """
+    named = canonicalize(df.where("company IS NOT NULL").select("company", MEASURE, F.trim("percentage_laid_off").alias("text")), "company")
+    number = F.when(F.col("text").rlike(r"\A([0-9]+(\.[0-9]+)?|\.[0-9]+)\z"), F.col("text").try_cast("double"))
+    rows = named.withColumn("share", F.when((number > 0) & (number <= 1), number))
+    unsized = F.col(MEASURE).isNull()
+    totals = rows.groupBy("company").agg(
+        F.percentile(F.col(MEASURE) / F.col("share"), F.lit(0.5)).alias("typical_size"),
+        F.sum(MEASURE).cast("bigint").alias("reported_total"),
+        F.count_if(unsized & F.col("share").isNotNull()).alias("shares"),
+        F.sum(F.when(unsized, F.col("share"))).alias("share"),
+        F.count_if(unsized).alias("unsized"),
+    )
+    known = F.when(F.col("typical_size").isNotNull(), F.col("shares")).otherwise(0)
+    return totals.select(
+        "company",
+        "typical_size",
+        "reported_total",
+        known.alias("estimated_rows"),
+        F.coalesce(F.col("share") * F.col("typical_size"), F.lit(0.0)).alias("estimated_total"),
+        (F.col("unsized") - known).alias("unknown_rows"),
+    )
+
+
+def missing_headcount_estimate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return missing_headcount_estimate(cleaned(spark, base_dir))
+
+
 def total_by_company_year(df: DataFrame) -> DataFrame:
     with_year = df.withColumn("years", F.year("date"))
     return collated_totals(with_year, ["company"], ["years"], MEASURE, MEASURE).orderBy(
-        F.col(MEASURE).desc_nulls_last()
+        F.col(MEASURE).desc_nulls_last(), "company", "years"
     )
 
 
@@ -330,6 +389,30 @@ waves AS (SELECT company, CAST(wave AS INTEGER) AS wave, min(date) AS first_date
 SELECT *, CAST(first_date - lag(last_date) OVER (PARTITION BY company ORDER BY wave) AS INTEGER) AS days_since_previous
 FROM waves"""
 
+LAYOFF_RETURN_TIMES_SQL = f"""
+WITH waves AS ({COMPANY_LAYOFF_WAVES_SQL}),
+waits AS (SELECT wave, lead(first_date) OVER (PARTITION BY company ORDER BY wave) IS NOT NULL AS ended,
+                 coalesce(lead(first_date) OVER (PARTITION BY company ORDER BY wave), (SELECT max(last_date) FROM waves)) - last_date AS days
+          FROM waves),
+ends AS (SELECT wave, CAST(days AS INTEGER) AS days, count(*) AS returned,
+                (SELECT count(*) FROM waits w WHERE w.wave = e.wave AND w.days >= e.days) AS at_risk
+         FROM waits e WHERE ended GROUP BY wave, days)
+SELECT wave, days, at_risk, returned, product(1 - returned / at_risk) OVER (PARTITION BY wave ORDER BY days) AS share_quiet FROM ends"""
+
+MISSING_HEADCOUNT_ESTIMATE_SQL = f"""{_CLEAN},
+named AS (SELECT min(company) OVER (PARTITION BY {fold('company')}) AS company, total_laid_off AS n,
+                 CASE WHEN regexp_full_match(trim(percentage_laid_off, ' '), '[0-9]+([.][0-9]+)?|[.][0-9]+')
+                      THEN CAST(trim(percentage_laid_off, ' ') AS DOUBLE) END AS share
+          FROM clean WHERE company IS NOT NULL),
+rows AS (SELECT company, n, CASE WHEN share > 0 AND share <= 1 THEN share END AS share FROM named),
+sizes AS (SELECT company, median(n / share) AS typical_size, CAST(sum(n) AS BIGINT) AS reported_total,
+                 count(*) FILTER (n IS NULL) AS unsized, count(share) FILTER (n IS NULL) AS shares, sum(share) FILTER (n IS NULL) AS share
+          FROM rows GROUP BY company)
+SELECT company, typical_size, reported_total, CASE WHEN typical_size IS NULL THEN 0 ELSE shares END AS estimated_rows,
+       coalesce(share * typical_size, 0) AS estimated_total,
+       unsized - CASE WHEN typical_size IS NULL THEN 0 ELSE shares END AS unknown_rows
+FROM sizes"""
+
 TOTAL_BY_COMPANY_YEAR_SQL = f"""{_CLEAN}
 SELECT min(company) AS company, CAST(year(date) AS INTEGER) AS years,
        CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off

@@ -25,6 +25,8 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, Decimal):
         return ("d", str(v.normalize()) if v == v else str(v))
+    if isinstance(v, float):
+        return ("f", f"{v + 0.0:.9g}")  # sums of doubles depend on their order
     if isinstance(v, dt.datetime):
         return ("t", v.isoformat())
     if isinstance(v, dt.date):

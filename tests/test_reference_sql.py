@@ -26,6 +26,7 @@ CASES = [
     (employees.salary_vs_average, employees.SALARY_VS_AVERAGE_SQL),
     (employees.avg_of_gender_max_age, employees.AVG_OF_GENDER_MAX_AGE_SQL),
     (employees.gender_avg_salary, employees.GENDER_AVG_SALARY_SQL),
+    (employees.gender_pay_gap_sources, employees.GENDER_PAY_GAP_SOURCES_SQL),
     (employees.gender_avg_salary_window, employees.GENDER_AVG_SALARY_WINDOW_SQL),
     (employees.salary_running_total_by_gender, employees.SALARY_RUNNING_TOTAL_SQL),
     (employees.salary_rank_by_gender, employees.SALARY_RANK_SQL),
@@ -72,6 +73,8 @@ CASES = [
     (maintenance.session_staff_directory, maintenance.SESSION_STAFF_DIRECTORY_SQL),
     (constraints.reconcile_records, constraints.EMPLOYEE_RECORDS_RECONCILE_SQL),
     (reports.company_layoff_waves_report, reports.COMPANY_LAYOFF_WAVES_SQL),
+    (reports.layoff_return_times_report, reports.LAYOFF_RETURN_TIMES_SQL),
+    (reports.missing_headcount_estimate_report, reports.MISSING_HEADCOUNT_ESTIMATE_SQL),
     (reports.maxima_report, reports.MAXIMA_SQL),
     (reports.full_shutdowns_report, reports.FULL_SHUTDOWNS_SQL),
     (reports.date_range_report, reports.DATE_RANGE_SQL),
@@ -107,3 +110,24 @@ ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("cleaning", "reports"
 def test_matches_reference_sql_on_odd_rows(spark, odd, query, sql):
     ok, message = compare(query(spark, odd), sql, odd)
     assert ok, message
+
+
+LARGEST_FIRST = lambda column: lambda r: (r[column] is None, -(r[column] or 0))
+NULL_FIRST = lambda v: (v is not None, v or 0)
+ORDERS = [
+    (employees.by_gender_age, lambda r: (r["gender"] is not None, (r["gender"] or "").lower(), NULL_FIRST(r["age"]))),
+    (reports.full_shutdowns_report, LARGEST_FIRST("funds_raised_millions")),
+    (reports.total_by_company_report, LARGEST_FIRST("total_laid_off")),
+    (reports.total_by_industry_report, LARGEST_FIRST("total_laid_off")),
+    (reports.total_by_stage_report, LARGEST_FIRST("total_laid_off")),
+    (reports.total_by_company_year_report, LARGEST_FIRST("total_laid_off")),
+    (reports.total_by_year_report, LARGEST_FIRST("years")),
+    (reports.total_by_month_report, lambda r: r["month"]),
+    (employees.first_name_lengths, lambda r: NULL_FIRST(r[-1])),
+]
+
+
+@pytest.mark.parametrize("query,key", ORDERS, ids=[q.__name__ for q, _ in ORDERS])
+def test_rows_come_in_the_promised_order(spark, odd, query, key):
+    keys = [key(row) for row in query(spark, odd).collect()]
+    assert keys == sorted(keys) and len(set(keys)) > 1
