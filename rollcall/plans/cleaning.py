@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import parse_mdy
 from rollcall.functions.text import blank_to_null, ci, ci_equals, ci_startswith, strip_trailing
-from rollcall.operators.duplicates import deduplicate, number_copies
+from rollcall.operators.duplicates import COPY_KEY, copy_key, deduplicate, number_copies
 from rollcall.operators.grouping import collated_aggregate, collated_distinct
 from rollcall.operators.mutations import backfill, drop_empty, update_column, update_where
 from rollcall.plans.reference_sql import fold
@@ -210,7 +210,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
     """One row per defect the cleaning job repairs, with its count over raw rows.
 
     All counts but the copies come from one pass over the table; the copies
-    come from the same skew-safe numbering the job uses.
+    are grouped as the job does it.  Holds for what runs under ``COLLATED_HASHES``.
     """
     company, industry, country, date = (F.col(c) for c in ["company", "industry", "country", "date"])
     checks = {
@@ -226,10 +226,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
     counts = raw.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(n) for n, p in checks.items()])
     stack = ", ".join(f"'{n}', `{n}`" for n in checks)
     per_check = counts.selectExpr(f"stack({len(checks)}, {stack}) AS (check, violations)")
-    text = [c for c in LAYOFF_COLUMNS if c not in ("total_laid_off", "funds_raised_millions")]
+    rows = raw.select(*LAYOFF_COLUMNS)
     surplus = (
-        with_canonical_keys(raw.select(*LAYOFF_COLUMNS), text)
-        .groupBy(*[f"__k_{c}" if c in text else c for c in LAYOFF_COLUMNS])
+        rows.select(*copy_key(rows))
+        .groupBy(*COPY_KEY)
         .agg(F.count(F.lit(1)).alias("__n"))
         .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).alias("violations"))
         .select(F.lit("surplus_copies").alias("check"), "violations")
@@ -239,7 +239,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
 
 def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the defect report and write it as a new table; returns it read back."""
-    return snapshot(quality_report(tables.layoffs(spark, base_dir)), "layoffs_quality_report")
+    with settings(spark, COLLATED_HASHES):
+        return snapshot(quality_report(tables.layoffs(spark, base_dir)), "layoffs_quality_report")
 
 
 def spot_check_company_default(spark: SparkSession, base_dir: str) -> DataFrame:
