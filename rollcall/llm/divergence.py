@@ -90,7 +90,7 @@ def compare_sources(docs: DataFrame, top: int = TOP_TERMS, min_documents: int =
     """
     name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c)
     docs = docs.select(name("lang"), name("source"), "text")
-    parts = terms.part_count(docs)
+    parts = 3 * terms.part_count(docs)  # rows with their terms written out take more memory than numbers
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = defaultdict(lambda: (Counter(), Counter()))
