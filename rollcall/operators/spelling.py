@@ -10,9 +10,7 @@ planner broadcasts it when its measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.text import ci
@@ -55,13 +53,8 @@ def canonicalize(df: DataFrame, column: str) -> DataFrame:
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
-def spelling_dictionary(
-    df: DataFrame, columns: list[str], derived: Mapping[str, Mapping[str, Callable[[Column], Column]]] | None = None
-) -> DataFrame:
-    """``(column, raw, canonical, derived...)`` for the distinct non-NULL values of several text columns.
-
-    ``derived`` maps a column to named functions of its value; they are
-    evaluated on the distinct values here, once each, instead of on every row.
+def spelling_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column, raw, canonical)`` for the distinct non-NULL values of several text columns.
 
     One pass collects the distinct values of all columns; the collation is
     evaluated only on those values, never per row.  The result is
@@ -84,18 +77,13 @@ def spelling_dictionary(
         F.min("__raw").alias("__canon"), F.sum("__n").alias("__rows")
     )
     joined = pairs.join(classes, (F.col("__col") == F.col("__ccol")) & (ci(F.col("__raw")) == F.col("__key")))
-    extra = []
-    for c, fns in (derived or {}).items():
-        for name, fn in fns.items():
-            extra.append(F.when(F.col("__col") == c, fn(F.col("__raw"))).alias(name))
-    return cut_lineage(joined.select("__col", "__raw", "__canon", *extra))
+    return cut_lineage(joined.select("__col", "__raw", "__canon"))
 
 
 def with_canonical_keys(
     df: DataFrame,
     columns: list[str],
     prefix: str = "__k_",
-    derived: Mapping[str, Mapping[str, Callable[[Column], Column]]] | None = None,
     source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``prefix + c`` holding the canonical spelling of each text column ``c``.
@@ -105,14 +93,11 @@ def with_canonical_keys(
     Dictionaries are broadcast, in the order of the columns, as long as their
     measured text sizes add up to at most ``BROADCAST_MAX_BYTES``; the others
     are joined by shuffle.
-    ``derived`` adds named functions of a column's value, computed once per
-    distinct value (see :func:`spelling_dictionary`).  ``source`` names a
-    cheaper DataFrame holding the same values to build the dictionaries from.
+    ``source`` names a cheaper DataFrame holding the same values to build the dictionaries from.
     """
     if not columns:
         return df
-    derived = derived or {}
-    dictionary = spelling_dictionary(source if source is not None else df, columns, derived)
+    dictionary = spelling_dictionary(source if source is not None else df, columns)
     measured = dictionary.groupBy("__col").agg(
         F.sum(F.octet_length("__raw") + F.octet_length("__canon") + F.lit(16)).alias("__bytes")
     )
@@ -120,7 +105,7 @@ def with_canonical_keys(
     out, room = df, BROADCAST_MAX_BYTES
     for c in columns:
         part = dictionary.where(F.col("__col") == c).select(
-            F.col("__raw").alias(f"__v_{c}"), F.col("__canon").alias(prefix + c), *derived.get(c, {}).keys()
+            F.col("__raw").alias(f"__v_{c}"), F.col("__canon").alias(prefix + c)
         )
         if sizes.get(c, 0) <= room:
             part = F.broadcast(part)
