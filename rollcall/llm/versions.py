@@ -1,13 +1,13 @@
-"""Fingerprints that tell how much of a text two versions share.
+"""Fingerprints that tell which paragraphs two versions of a text don't share.
 
-A text is the set of its paragraphs' 64-bit digests. An invertible Bloom lookup table adds each digest to
-three of its cells; a cell holds the number of its digests, their exclusive or, and that of their
-checksums. Subtracting one version's cells from the other's cancels what they share. Peeling then takes
-out, again and again, the digests that are alone in a cell, until the differing ones are all known. If
-cells remain, it is done again with a larger table.
+A text is the set of its paragraphs' 64-bit digests. Its fingerprint is an invertible Bloom lookup table:
+each digest is added to one cell in each of three rows, and a cell holds the number of its digests, their
+exclusive or, and that of their checksums. Subtracting one version's cells from the other's cancels what
+they share. Peeling then takes out, again and again, the digests that are alone in a cell, until all that
+differ are known. If cells remain, too much differs for the table, and it is done again with more cells.
 
-All of this is SQL functions. Long texts are dealt out by digest into groups with small tables of their
-own, so that no table is large.
+All of this is SQL functions. More cells come as small tables for groups of digests, so that the work grows
+with the text, not with its square.
 """
 
 from __future__ import annotations
@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.sources.snapshots import snapshot
-
-#: Digests of both versions that a group has, about.
-GROUP_DIGESTS = 8
-#: Cells in each third of a table at first, and rounds of peeling after which it counts as failed.
-THIRD_CELLS, ROUNDS = 8, 8
-#: Cells of a fingerprint.
-PRINT_CELLS = 8
+#: A paragraph ends with a line, a sentence, or after 100 characters.
+PARAGRAPH = r"[^\n.!?]{1,100}[\n.!?]*|[\n.!?]+"
+#: Cells in a row of a fingerprint, and in those of the larger tables that follow when a group's fails. Powers of two.
+ROW_CELLS, LARGER = 8, (32, 128, 1024)
+#: Rounds of peeling after which a table counts as too small.
+ROUNDS = 8
+#: Digests of both versions that a group has at most, on average, and the number of times that groups are halved at most.
+GROUP_DIGESTS, HALVINGS = 8, 24
 
 
 def _let(value: Column, use) -> Column:
@@ -31,43 +31,93 @@ def _let(value: Column, use) -> Column:
 
 
 def paragraph_digests(text: Column) -> Column:
-    return F.array_distinct(F.transform(F.split(text, "\n"), lambda paragraph: F.xxhash64(paragraph)))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda paragraph: F.xxhash64(paragraph)))
+
+
+def _cell(n: Column, key: Column, check: Column) -> Column:
+    return F.struct(n.alias("n"), key.alias("key"), check.alias("check"))
+
+
+def _belongs(key: Column, row: int, size: int, place: Column) -> Column:
+    """Whether a digest is added to this cell of a row."""
+    return F.shiftright(key, 13 * row + 7).bitwiseAND(F.lit(size - 1)) == place
+
 
+def cells(digests: Column, size: int = ROW_CELLS) -> Column:
+    """The lookup table of some digests: three rows of ``size`` cells."""
+    empty = _cell(F.lit(0), F.lit(0).cast("long"), F.lit(0))
+    add = lambda cell, d: _cell(cell["n"] + 1, cell["key"].bitwiseXOR(d), cell["check"].bitwiseXOR(F.hash(d)))
+    filled = lambda row: lambda place: F.aggregate(F.filter(digests, lambda d: _belongs(d, row, size, place)), empty, add)
+    return F.array(*(F.transform(F.sequence(F.lit(0), F.lit(size - 1)), filled(row)) for row in range(3)))
 
-def fingerprint(digests: Column) -> Column:
-    """Cells of the exclusive or of their digests, as hex digits; equal texts have equal ones."""
-    cell = lambda c: F.aggregate(F.filter(digests, lambda d: F.pmod(d, F.lit(PRINT_CELLS)) == c), F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PRINT_CELLS - 1)), lambda c: F.lower(F.lpad(F.hex(cell(c)), 16, "0"))), "")
 
+def subtract(ours: Column, theirs: Column) -> Column:
+    """The cells of what only one of two tables of equal size has; n is negative for theirs."""
+    less = lambda a, b: _cell(a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"]))
+    return F.zip_with(ours, theirs, lambda a, b: F.zip_with(a, b, less))
 
-def _differing(ours: Column, theirs: Column, third: int) -> Column:
-    """Number of digests that only one side has, peeled from the difference of both tables; NULL if cells remain."""
-    place = lambda key, t: F.pmod(F.shiftright(key, 13 * t + 7), F.lit(third)).cast("int") + t * third
-    sign = lambda digests, n: F.transform(digests, lambda d: F.struct(d.alias("key"), F.lit(n).alias("n"), F.array(*(place(d, t) for t in range(3))).alias("at")))
-    add = lambda cell, d, n: F.struct((cell["n"] + n).alias("n"), cell["key"].bitwiseXOR(d["key"]).alias("key"), cell["sum"].bitwiseXOR(F.xxhash64(d["key"])).alias("sum"))
-    empty = F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key"), F.lit(0).cast("long").alias("sum"))
-    cells = lambda digests: F.transform(
-        F.sequence(F.lit(0), F.lit(3 * third - 1)), lambda i: F.aggregate(F.filter(digests, lambda d: F.array_contains(d["at"], i)), empty, lambda cell, d: add(cell, d, d["n"]))
+
+def peel(table: Column, size: int = ROW_CELLS) -> Column:
+    """Digests in a difference of tables, as key and n (1 for ours, -1 for theirs); NULL if it has too many for its size."""
+    alone = lambda rows: F.array_distinct(
+        F.transform(F.filter(F.flatten(rows), lambda c: (F.abs(c["n"]) == 1) & (c["check"] == F.hash(c["key"]))), lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n")))
     )
-    alone = lambda table: F.filter(table, lambda c: (F.abs(c["n"]) == 1) & (c["sum"] == F.xxhash64(c["key"])))
-    taken = lambda table: F.array_distinct(F.transform(alone(table), lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"), F.array(*(place(c["key"], t) for t in range(3))).alias("at"))))
-    without = lambda table, out: F.transform(table, lambda cell, i: F.aggregate(F.filter(out, lambda d: F.array_contains(d["at"], i)), cell, lambda c, d: add(c, d, -d["n"])))
+    take = lambda cell, d: _cell(cell["n"] - d["n"], cell["key"].bitwiseXOR(d["key"]), cell["check"].bitwiseXOR(F.hash(d["key"])))
+    rest = lambda out, row: lambda cell, place: F.aggregate(F.filter(out, lambda d: _belongs(d["key"], row, size, place)), cell, take)
+    without = lambda rows, out: F.array(*(F.transform(F.get(rows, F.lit(row)), rest(out, row)) for row in range(3)))
     step = lambda state, _: _let(
-        taken(state["cells"]),
-        lambda out: F.when(F.size(out) == 0, state).otherwise(F.struct(without(state["cells"], out).alias("cells"), (state["found"] + F.size(out)).alias("found"))),
+        alone(state["rows"]),
+        lambda out: F.when(F.size(out) == 0, state).otherwise(F.struct(without(state["rows"], out).alias("rows"), F.concat(state["found"], out).alias("found"))),
     )
-    start = F.struct(_let(F.concat(sign(ours, 1), sign(theirs, -1)), cells).alias("cells"), F.lit(0).alias("found"))
-    left = lambda state: F.exists(state["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.when(~left(state), state["found"]))
+    start = F.struct(table.alias("rows"), F.array().cast("array<struct<key: bigint, n: int>>").alias("found"))
+    left = lambda rows: F.exists(F.flatten(rows), lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda state: F.when(~left(state["rows"]), state["found"]))
+
+
+def fingerprint(table: Column) -> Column:
+    """A table as text: its cells, joined by commas, each as n:key:check."""
+    return F.array_join(F.transform(F.flatten(table), lambda c: F.concat_ws(":", c["n"], c["key"], c["check"])), ",")
+
+
+def read_fingerprint(text: Column, size: int = ROW_CELLS) -> Column:
+    """The table that a fingerprint states."""
+    cell = lambda parts: _cell(F.get(parts, F.lit(0)).cast("int"), F.get(parts, F.lit(1)).cast("long"), F.get(parts, F.lit(2)).cast("int"))
+    flat = F.transform(F.split(text, ","), lambda c: cell(F.split(c, ":")))
+    return F.array(*(F.slice(flat, row * size + 1, size) for row in range(3)))
 
 
-def likeness(ours: Column, theirs: Column, third: int) -> Column:
-    """Share of all digests that both sides have; NULL if a group's table was too small."""
-    both = F.size(ours) + F.size(theirs)
-    groups = F.ceil(both / GROUP_DIGESTS).cast("int")
-    part = lambda digests, g: F.filter(digests, lambda d: F.pmod(F.shiftright(d, 48), groups) == g)
-    apart = F.aggregate(F.sequence(F.lit(0), groups - 1), F.lit(0), lambda n, g: n + _differing(part(ours, g), part(theirs, g), third))
-    return (both - apart) / (both + apart)
+def differing(ours: Column, theirs: Column) -> Column:
+    """Digests that only one of two fingerprints has, as key and n (1 for ours, -1 for theirs); NULL if they are too many, about 15."""
+    return peel(subtract(read_fingerprint(ours), read_fingerprint(theirs)))
+
+
+def _grouped(digests: Column, halvings: Column) -> Column:
+    """Digests in groups by their highest bits. Each halving goes over all of them once."""
+    bit = lambda d, level: F.call_function("shiftright", d, F.lit(63) - level).bitwiseAND(F.lit(1))
+    halves = lambda level: lambda group: F.array(F.filter(group, lambda d: bit(d, level) == 0), F.filter(group, lambda d: bit(d, level) == 1))
+    levels = F.slice(F.sequence(F.lit(0), F.lit(HALVINGS - 1)), F.lit(1), halvings)
+    return F.aggregate(levels, F.array(digests), lambda groups, level: F.flatten(F.transform(groups, halves(level))))
+
+
+def _number_apart(ours: Column, theirs: Column) -> Column:
+    """Number of digests that only one side of a group has, from the first table that is large enough."""
+    sizes = (ROW_CELLS, *LARGER)
+    peeled = (F.array_size(peel(subtract(cells(ours, size), cells(theirs, size)), size)) for size in sizes)
+    # Digests that agree in all bits that place them never come apart, in no table.
+    return F.coalesce(*peeled, F.size(F.array_except(ours, theirs)) + F.size(F.array_except(theirs, ours)))
+
+
+def likeness(ours: str, theirs: str) -> Column:
+    """Share of all digests that two texts share, from their tables in the columns <name>_cells, or larger ones of <name>_digests.
+
+    Two texts without a paragraph are alike.
+    """
+    a, b = F.col(f"{ours}_digests"), F.col(f"{theirs}_digests")
+    both = F.size(a) + F.size(b)
+    halvings = F.least(F.greatest(F.ceil(F.log2(both / GROUP_DIGESTS)), F.lit(0)), F.lit(HALVINGS)).cast("int")
+    in_groups = F.aggregate(F.zip_with(_grouped(a, halvings), _grouped(b, halvings), _number_apart), F.lit(0), lambda n, apart: n + apart)
+    apart = F.coalesce(F.array_size(peel(subtract(F.col(f"{ours}_cells"), F.col(f"{theirs}_cells")))), in_groups)
+    return F.when(both == 0, 1.0).otherwise(_let(apart, lambda n: (both - n) / (both + n)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -98,27 +148,27 @@ def compare_versions(docs: DataFrame) -> DataFrame:
     start of the next document's text, or all of it. Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next, the likeness to the edited and to the next text.
 
-    A NULL text counts as empty, and has one empty paragraph. A NULL doc_id comes first. Rows that
+    A NULL text counts as empty, and has no paragraphs. A NULL doc_id comes first. Rows that
     repeat a doc_id are documents of their own, ordered by a hash of their text. A single document
     follows itself. Other columns are ignored.
     """
     quarter = F.floor(F.length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - quarter), F.substring("next_text", F.lit(1), quarter))
+    texts = ("text", "edited", "next_text")
     rows = with_next_text(docs).withColumn("edited", edited)
     rows = rows.select(
         "doc_id",
         F.length("text").cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        *(paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in ("text", "edited", "next_text")),
+        *(paragraph_digests(F.col(c)).alias(f"{c}_digests") for c in texts),
+    )
+    rows = rows.withColumns({f"{c}_cells": cells(F.col(f"{c}_digests")) for c in texts})
+    return rows.select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        fingerprint(F.col("text_cells")).alias("fingerprint"),
+        fingerprint(F.col("edited_cells")).alias("edited_fingerprint"),
+        likeness("text", "edited").alias("near_edited"),
+        likeness("text", "next_text").alias("near_next"),
     )
-    todo, third, done = snapshot(rows, "digests"), THIRD_CELLS, None
-    result = ["doc_id", "n_chars", "edited_sha256", fingerprint(F.col("text_digests")).alias("fingerprint"), fingerprint(F.col("edited_digests")).alias("edited_fingerprint"), "near_edited", "near_next"]
-    while True:
-        near = {f"near_{name}": likeness(F.col("text_digests"), F.col(f"{c}_digests"), third) for name, c in (("edited", "edited"), ("next", "next_text"))}
-        tried = snapshot(todo.withColumns(near), "likeness")
-        known = tried.where("near_edited IS NOT NULL AND near_next IS NOT NULL").select(*result)
-        done = known if done is None else done.unionAll(known)
-        todo = tried.where("near_edited IS NULL OR near_next IS NULL").drop(*near)
-        if todo.isEmpty():
-            return done
-        third *= 2
