@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A paragraph ends with a line, a sentence, or after 100 characters.
-PARAGRAPH = r"[^\n.!?]{1,100}[\n.!?]*|[\n.!?]+"
+#: A paragraph ends with a line, with a sentence if it has 80 characters by then, or after 300.
+PARAGRAPH = r"[^\n]{80,300}?[.!?]+\n*|[^\n]{1,300}\n*|\n+"
 #: Cells in a row of a fingerprint, and in those of the larger tables that follow when a group's fails. Powers of two.
 ROW_CELLS, LARGER = 8, (32, 128, 1024)
 #: Rounds of peeling after which a table counts as too small.
 ROUNDS = 8
-#: Digests of both versions that a group has at most, on average, and the number of times that groups are halved at most.
+#: Digests of both versions that a group has, about, and the number of times that groups are halved at most.
 GROUP_DIGESTS, HALVINGS = 8, 24
 
 
@@ -114,7 +114,7 @@ def likeness(ours: str, theirs: str) -> Column:
     """
     a, b = F.col(f"{ours}_digests"), F.col(f"{theirs}_digests")
     both = F.size(a) + F.size(b)
-    halvings = F.least(F.greatest(F.ceil(F.log2(both / GROUP_DIGESTS)), F.lit(0)), F.lit(HALVINGS)).cast("int")
+    halvings = F.least(F.greatest(F.round(F.log2(both / GROUP_DIGESTS)), F.lit(0)), F.lit(HALVINGS)).cast("int")
     in_groups = F.aggregate(F.zip_with(_grouped(a, halvings), _grouped(b, halvings), _number_apart), F.lit(0), lambda n, apart: n + apart)
     apart = F.coalesce(F.array_size(peel(subtract(F.col(f"{ours}_cells"), F.col(f"{theirs}_cells")))), in_groups)
     return F.when(both == 0, 1.0).otherwise(_let(apart, lambda n: (both - n) / (both + n)))
