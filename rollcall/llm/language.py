@@ -14,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from rollcall.llm import arrays
+from rollcall.llm.rows import whole_row
 
 GRAM_BITS = 13
 #: Labelled texts of each language that a model is fitted on, about; more are thinned out evenly by a hash.
@@ -144,8 +146,8 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column | str) -> Data
             columns = [pa.array(names, pa.string()), pa.array(np.where(known, score, 0.0)), pa.array(known & (score < MIN_SCORE))]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *columns], [*kept, "lang_pred", "score", "ambiguous"])
 
-    types = dict(rows.dtypes)
-    return rows.mapInArrow(predict, ", ".join(f"`{c}` {types[c]}" for c in kept) + ", lang_pred string, score double, ambiguous boolean")
+    added = {"lang_pred": "string", "score": "double", "ambiguous": "boolean"}
+    return rows.mapInArrow(predict, StructType([*(rows.schema[c] for c in kept), *(StructField(c, DataType.fromDDL(t)) for c, t in added.items())]))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -160,7 +162,5 @@ def identify_by_split(docs: DataFrame) -> DataFrame:
 
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Documents whose language can be told, unchanged. Texts that are NULL or have no letter go, as do ambiguous ones."""
-    columns = docs.columns
-    row = F.struct(*columns).alias("row")
-    told = identify(docs, fit(docs.where(~held_out())), row)
+    told = identify(docs, fit(docs.where(~held_out())), whole_row(docs))
     return told.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select("row.*")

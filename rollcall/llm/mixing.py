@@ -15,6 +15,8 @@ from math import ceil, gcd, sqrt
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from rollcall.llm.rows import whole_row
+
 #: Documents of a block.
 BLOCK_ROWS = 8
 
@@ -86,7 +88,6 @@ def in_mixed_order(docs: DataFrame, weights: Mapping[str, int], source: str = "s
 
     Written files then hold consecutive parts of the mix, each close to the target weights.
     """
-    places = mix_sources(docs, weights, source, block_rows).where("doc_id IS NOT NULL").groupBy(F.col("doc_id").alias("_doc_id")).agg(F.min(F.struct("slot", "place")).alias("_place"))
-    order = [F.col("_place.slot").asc_nulls_last(), F.col("_place.place"), F.col("doc_id")]
-    placed = docs.join(places, F.col("doc_id") == F.col("_doc_id"), "left")
-    return placed.orderBy(*order).select(*docs.columns)
+    places = mix_sources(docs, weights, source, block_rows).where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("at"))
+    placed = docs.select("doc_id", whole_row(docs)).join(places, "doc_id", "left")
+    return placed.orderBy(F.col("at.slot").asc_nulls_last(), "at.place", "doc_id").select("row.*")

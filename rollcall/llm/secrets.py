@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
+from rollcall.llm.rows import whole_row
 from rollcall.sources.snapshots import snapshot
 
 #: In the order in which kinds are listed when spans start together. Bare values count only if live.
@@ -112,8 +113,9 @@ def redact(docs: DataFrame, repository: str = "source", live: str = "<SECRET>",
     All rows and columns stay; n_chars, if there is one, follows the text.
     """
     found = scan_secrets(docs, repository).where("spans != ''").select("doc_id", "text_hash", "secrets").dropDuplicates(["doc_id", "text_hash"])
-    found = found.select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("secrets").alias("_secrets"))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash")), "left")
+    found = found.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text"), "secrets")
+    rows = docs.select("doc_id", "text", whole_row(docs))
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.xxhash64("text") == F.col("of_text")), "left")
     # The pieces between secrets, each after the mark of the secret before it; overlapping spans merge.
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     step = lambda done, s: F.when(s.end <= done["at"], done).otherwise(
@@ -122,8 +124,9 @@ def redact(docs: DataFrame, repository: str = "source", live: str = "<SECRET>",
             s.end.alias("at"),
         )
     )
-    clean = F.aggregate("_secrets", start, step, lambda done: F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
-    out = joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean))
+    clean = F.aggregate("secrets", start, step, lambda done: F.concat(done["text"], F.col("text").substr(done["at"] + 1, F.length("text"))))
+    out = joined.select("row", F.when(F.col("secrets").isNotNull(), clean).alias("clean"))
+    changed = F.col("row").withField("text", F.col("clean"))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length("text")).cast(docs.schema["n_chars"].dataType))
-    return out.select(*docs.columns)
+        changed = changed.withField("n_chars", F.length("clean").cast(docs.schema["n_chars"].dataType))
+    return out.select(F.when(F.col("clean").isNull(), F.col("row")).otherwise(changed).alias("row")).select("row.*")

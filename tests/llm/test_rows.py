@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from rollcall.llm import embeddings, mixing
+from rollcall.llm import embeddings, language, mixing, secrets
 from rollcall.sources.snapshots import snapshot
 
 
@@ -62,3 +62,16 @@ def test_pipeline_result_holds_the_mix(spark, monkeypatch):
     source = {i: s for i, s, _ in rows if i != 7}
     first = [source.get(i, "a") for _, _, i in placed[: 16 * mixing.BLOCK_ROWS] if i != 7]
     assert abs(first.count("a") - 12 * mixing.BLOCK_ROWS) <= 1
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    names = ["_doc_id", "_secrets", "_place", "a.b", "row", "secrets", "at", "of", "clean", "lang_pred", "back`tick"]
+    rows = [(i, f"the thing number {i} has token = 'made-up-value-{i}'", "en", "a", *(f"{n} {i}" for n in names)) for i in range(12)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    redacted = secrets.redact(docs)
+    assert redacted.columns == docs.columns
+    assert sorted(tuple(r)[2:] for r in redacted.collect()) == sorted(r[2:] for r in rows)
+    assert all("made-up" not in r["text"] for r in redacted.collect())
+    for stage in (language.keep_identified, lambda d: mixing.in_mixed_order(d, {"a": 1})):
+        assert stage(docs).columns == docs.columns
+        assert sorted(map(tuple, stage(docs).collect())) == rows
