@@ -48,36 +48,36 @@ def canonicalize(df: DataFrame, column: str) -> DataFrame:
     return joined.select(*[F.col("__canon").alias(c) if c == column else df[c] for c in df.columns])
 
 
-# Largest dictionary (distinct spellings of one column, in bytes of text) that
-# is broadcast to every task; larger ones are joined by shuffle instead.
+# Largest dictionary (spellings of one column, in bytes of text) that is
+# broadcast to every task; larger ones are joined by shuffle instead.
 BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 
 def spelling_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column, raw, canonical)`` for the distinct non-NULL values of several text columns.
+    """``(column, lower, canonical)`` for the spellings that lower case alone doesn't bring together.
 
-    One pass collects the distinct values of all columns; the collation is
-    evaluated only on those values, never per row.  The result is
-    checkpointed so its size can be measured before it is used.
+    One pass collects the distinct lower-case values of all columns; the collation is
+    evaluated only on those values, never per row.  Most texts equal their canonical
+    spelling once in lower case and have no entry.  The result is checkpointed so its
+    size can be measured before it is used.
     """
     from rollcall.session import cut_lineage
 
-    pairs = (
-        df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), F.col(c).alias("__raw")) for c in columns])).alias("__p")
-        )
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), F.lower(c).alias("__low")) for c in columns]))
+    spellings = (
+        df.select(values.alias("__p"))
         .select("__p.*")
-        .where(F.col("__raw").isNotNull())
-        .groupBy("__col", "__raw")
+        .where(F.col("__low").isNotNull())
+        .groupBy("__col", "__low")
         .agg(F.count(F.lit(1)).alias("__n"))
     )
     # The row count is carried into the collated step so that the optimizer
     # keeps the distinct below it; the collation then sees distinct values only.
-    classes = pairs.repartition("__col", ci("__raw")).groupBy(F.col("__col").alias("__ccol"), ci("__raw").alias("__key")).agg(
-        F.min("__raw").alias("__canon"), F.sum("__n").alias("__rows")
+    classes = spellings.repartition("__col", ci("__low")).groupBy("__col", ci("__low").alias("__key")).agg(
+        F.min("__low").alias("__canon"), F.collect_list("__low").alias("__all"), F.sum("__n").alias("__rows")
     )
-    joined = pairs.join(classes, (F.col("__col") == F.col("__ccol")) & (ci(F.col("__raw")) == F.col("__key")))
-    return cut_lineage(joined.select("__col", "__raw", "__canon"))
+    several = classes.where(F.size("__all") > 1).select("__col", F.explode("__all").alias("__low"), "__canon")
+    return cut_lineage(several.where(F.col("__low") != F.col("__canon")))
 
 
 def with_canonical_keys(
@@ -86,7 +86,7 @@ def with_canonical_keys(
     prefix: str = "__k_",
     source: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``prefix + c`` holding the canonical spelling of each text column ``c``.
+    """Add ``prefix + c`` holding the canonical lower-case spelling of each text column ``c``.
 
     Rows equal ignoring case and accents get binary-equal keys, so later
     grouping, sorting and joining on them is plain hash and byte comparison.
@@ -99,16 +99,18 @@ def with_canonical_keys(
         return df
     dictionary = spelling_dictionary(source if source is not None else df, columns)
     measured = dictionary.groupBy("__col").agg(
-        F.sum(F.octet_length("__raw") + F.octet_length("__canon") + F.lit(16)).alias("__bytes")
+        F.sum(F.octet_length("__low") + F.octet_length("__canon") + F.lit(16)).alias("__bytes")
     )
     sizes = {r["__col"]: r["__bytes"] for r in measured.collect()}
     out, room = df, BROADCAST_MAX_BYTES
     for c in columns:
-        part = dictionary.where(F.col("__col") == c).select(
-            F.col("__raw").alias(f"__v_{c}"), F.col("__canon").alias(prefix + c)
-        )
-        if sizes.get(c, 0) <= room:
+        if c not in sizes:
+            out = out.withColumn(prefix + c, F.lower(c))
+            continue
+        part = dictionary.where(F.col("__col") == c).select(F.col("__low").alias("__v"), F.col("__canon").alias("__c"))
+        if sizes[c] <= room:
             part = F.broadcast(part)
-            room -= sizes.get(c, 0)
-        out = out.join(part, out[c] == part[f"__v_{c}"], "left").drop(f"__v_{c}")
+            room -= sizes[c]
+        joined = out.join(part, F.lower(out[c]) == part["__v"], "left")
+        out = joined.withColumn(prefix + c, F.coalesce("__c", F.lower(c))).drop("__v", "__c")
     return out

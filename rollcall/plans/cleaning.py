@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.dates import parse_mdy
 from rollcall.functions.text import blank_to_null, ci, ci_equals, ci_startswith, strip_trailing
-from rollcall.operators.duplicates import COPY_KEY, copy_key, deduplicate, number_copies
+from rollcall.operators.duplicates import COPY_KEY, SMALL_SCANS, copy_key, deduplicate, number_copies
 from rollcall.operators.grouping import collated_aggregate, collated_distinct
 from rollcall.operators.mutations import backfill, drop_empty, update_column, update_where
 from rollcall.plans.reference_sql import fold
@@ -45,7 +45,7 @@ def dedup_and_standardize(raw: DataFrame, strict_dates: bool = True) -> DataFram
 
     A date that does not parse fails this write, whatever columns are used later.
     """
-    with settings(raw.sparkSession, COLLATED_HASHES):
+    with settings(raw.sparkSession, SMALL_SCANS):
         return snapshot(standardize(deduplicate(raw.select(*LAYOFF_COLUMNS)), strict_dates), "layoffs_standardized")
 
 
