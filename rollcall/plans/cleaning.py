@@ -106,7 +106,8 @@ def occurrence_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def find_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surplus copies over all nine columns (row_num > 1)."""
-    return number_copies(tables.layoffs(spark, base_dir), min_row_num=2)
+    with settings(spark, SMALL_SCANS):
+        return snapshot(number_copies(tables.layoffs(spark, base_dir), min_row_num=2), "layoffs_surplus")
 
 
 def find_duplicates_five(spark: SparkSession, base_dir: str) -> DataFrame:
