@@ -112,7 +112,8 @@ def find_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def find_duplicates_five(spark: SparkSession, base_dir: str) -> DataFrame:
     """Surplus copies when only the five probe columns must match."""
-    return number_copies(tables.layoffs(spark, base_dir), keys=PROBE_KEYS, min_row_num=2)
+    with settings(spark, SMALL_SCANS):
+        return snapshot(number_copies(tables.layoffs(spark, base_dir), keys=PROBE_KEYS, min_row_num=2), "layoffs_surplus_five")
 
 
 # ---------------------------------------------------------------- review queries
