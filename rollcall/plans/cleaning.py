@@ -100,8 +100,8 @@ def staging_copy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def occurrence_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Second staging table: every raw row with its occurrence number among copies."""
-    numbered = number_copies(tables.layoffs(spark, base_dir))
-    return snapshot(numbered, "layoffs_staging2")
+    with settings(spark, SMALL_SCANS):
+        return snapshot(number_copies(tables.layoffs(spark, base_dir)), "layoffs_staging2")
 
 
 def find_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

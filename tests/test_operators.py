@@ -150,3 +150,39 @@ def test_dictionaries_too_large_to_broadcast_give_the_same_copies(spark, small,
     monkeypatch.setattr(spelling, "BROADCAST_MAX_BYTES", 0)
     shuffled = cleaning.cleaned(spark, small).collect()
     assert normalized(shuffled) == normalized(broadcast)
+
+
+def test_lower_case_never_leaves_a_group_of_equal_text(spark):
+    from rollcall.functions.text import ci
+
+    points = spark.range(1, 0x1FFFF).where("id < 55296 OR id > 57343")
+    text = points.selectExpr("decode(unhex(lpad(hex(id), 8, '0')), 'UTF-32') AS c")
+    assert text.where(ci(F.lower("c")) != ci("c")).count() == 0
+
+
+def test_copies_are_grouped_without_collating_rows(spark):
+    df = spark.createDataFrame([("Acme", "x", 1), ("ácme", "X", 1), ("Bolt", None, 2)], SCHEMA)
+    once = deduplicate(df)
+    assert "collat" not in once._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert sorted(map(tuple, once.collect()), key=repr) == [("Acme", "x", 1), ("Bolt", None, 2)]
+
+
+def test_many_copies_of_one_row_are_numbered_in_pieces(spark, monkeypatch):
+    from rollcall.operators import duplicates
+
+    monkeypatch.setattr(duplicates, "PIECE", 4)
+    df = spark.createDataFrame([("acme", "x", 1)] * 11 + [("Acme", "x", 1)] * 2, SCHEMA)
+    got = number_copies(df, min_row_num=2).collect()
+    assert sorted((r.row_num, r.a) for r in got) == [(2, "Acme")] + [(n, "acme") for n in range(3, 14)]
+
+
+def test_copies_are_found_in_small_scan_tasks(spark, small, monkeypatch):
+    from rollcall.plans import cleaning
+
+    seen, name = {}, "spark.sql.files.maxPartitionBytes"
+    write = cleaning.snapshot
+    monkeypatch.setattr(cleaning, "snapshot", lambda df, to: seen.update({to: spark.conf.get(name)}) or write(df, to))
+    cleaning.cleaned(spark, small)
+    for query in (cleaning.occurrence_numbers, cleaning.find_duplicates, cleaning.find_duplicates_five):
+        query(spark, small)
+    assert len(seen) == 4 and set(seen.values()) == {"8m"}
