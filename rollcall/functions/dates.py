@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.text import ColumnOrName, col
 
-# Month and day with or without a leading zero, then a four-digit year.
-MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-MDY_FORMAT = "M/d/yyyy"
+# Month and day with or without a leading zero, then a four-digit year from 0001 on.
+MDY_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def parse_mdy(c: ColumnOrName, strict: bool = True) -> Column:
@@ -20,10 +19,10 @@ def parse_mdy(c: ColumnOrName, strict: bool = True) -> Column:
     raises an error, which fails the whole job before anything is written.
     """
     text = col(c)
-    parsed = F.when(text.rlike(MDY_SHAPE), F.try_to_date(text, MDY_FORMAT))
+    # A cast of year-month-day text takes far less time than a parser made from a pattern.
+    year_first = F.concat_ws("-", *[F.split_part(text, F.lit("/"), F.lit(i)) for i in (3, 1, 2)])
+    parsed = F.when(text.rlike(MDY_SHAPE), year_first.try_cast("date"))
     if not strict:
         return parsed
-    return F.when(
-        text.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("unparseable month/day/year date: "), text)).cast("date"),
-    ).otherwise(parsed)
+    failure = F.raise_error(F.concat(F.lit("unparseable month/day/year date: "), text)).cast("date")
+    return F.coalesce(parsed, F.when(text.isNotNull(), failure))

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 CI_COLLATION = "UNICODE_CI_AI"
 
+#: Printable ASCII only.
+PLAIN_TEXT = r"\A[ -~]*\z"
+
 ColumnOrName = Column | str
 
 
@@ -32,8 +35,11 @@ def ci_equals(c: ColumnOrName, value: str) -> Column:
 
 
 def ci_startswith(c: ColumnOrName, prefix: str) -> Column:
-    """``c LIKE 'prefix%'`` under the insensitive collation."""
-    return ci(c).startswith(F.lit(prefix))
+    """``c LIKE 'prefix%'`` under the insensitive collation, which plain text doesn't need: its lower case decides."""
+    text, insensitive = col(c), ci(c).startswith(F.lit(prefix))
+    if not (prefix.isascii() and prefix.isprintable()):
+        return insensitive
+    return F.when(text.rlike(PLAIN_TEXT), F.lower(text).startswith(prefix.lower())).otherwise(insensitive)
 
 
 def ci_contains(c: ColumnOrName, needle: str) -> Column:

@@ -2,7 +2,7 @@
 
 A window ordered over the whole table would run on one task.  Instead the
 rows are range-partitioned on the order key and sorted within each range;
-each row's position inside its range is frozen with a checkpoint, the rows
+each row's position inside its range is frozen by writing it, the rows
 per range are counted, and a running sum over those counts (one row per
 range, so its size is bounded by the partition count) gives each range its
 starting offset.
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.session import cut_lineage
+from rollcall.sources.snapshots import snapshot
 
 
 def consecutive_ids(
@@ -33,8 +33,8 @@ def consecutive_ids(
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    positioned = cut_lineage(
-        ranged.select(*cols, F.spark_partition_id().alias("__p"), F.monotonically_increasing_id().alias("__m"))
+    positioned = snapshot(
+        ranged.select(*cols, F.spark_partition_id().alias("__p"), F.monotonically_increasing_id().alias("__m")), "positions"
     )
     per_range = positioned.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"), F.min("__m").alias("__first"))
     before = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)

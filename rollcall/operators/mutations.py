@@ -51,11 +51,12 @@ def backfill(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     key_names = [f"__bk{i}" for i in range(len(keys))]
     donors = (
         df.where(F.col(column).isNotNull() & has_keys)
-        .groupBy(*keys)
-        .agg(F.min(column).alias("__donor"))
+        .groupBy(*keys, column)  # counting distinct values first needs no sort of all rows, as the smallest text would
+        .agg(F.count(F.lit(1)).alias("__n"))
         .repartition(*[ci(k) for k in keys])
         .groupBy(*[ci(k).alias(n) for k, n in zip(keys, key_names)])
-        .agg(F.min("__donor").alias("__donor"))
+        .agg(F.min(column).alias("__donor"), F.sum("__n").alias("__rows"))
+        .drop("__rows")
     )
     needs = df.where(F.col(column).isNull() & has_keys).select(
         *cols, *[ci(k).alias(n) for k, n in zip(keys, key_names)]

@@ -10,6 +10,8 @@ planner broadcasts it when its measured size allows and shuffles otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,28 +58,30 @@ BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 def spelling_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """``(column, lower, canonical)`` for the spellings that lower case alone doesn't bring together.
 
-    One pass collects the distinct lower-case values of all columns; the collation is
+    Distinct lower-case values are collected column by column; the collation is
     evaluated only on those values, never per row.  Most texts equal their canonical
     spelling once in lower case and have no entry.  The result is checkpointed so its
     size can be measured before it is used.
     """
-    from rollcall.session import cut_lineage
-
-    values = F.explode(F.array(*[F.struct(F.lit(c).alias("__col"), F.lower(c).alias("__low")) for c in columns]))
-    spellings = (
-        df.select(values.alias("__p"))
-        .select("__p.*")
-        .where(F.col("__low").isNotNull())
-        .groupBy("__col", "__low")
-        .agg(F.count(F.lit(1)).alias("__n"))
+    from rollcall.session import COLLATED_HASHES, cut_lineage, settings
+
+    distinct = [
+        df.where(F.col(c).isNotNull()).groupBy(F.lower(c).alias("__low")).agg(F.count(F.lit(1)).alias("__n")).select(F.lit(c).alias("__col"), "*")
+        for c in columns
+    ]
+    # Equal texts have equal hashes, so only texts that share one need to be compared.
+    alike = reduce(DataFrame.unionAll, distinct).groupBy("__col", F.xxhash64(ci("__low")).alias("__hash")).agg(
+        F.collect_list(F.struct("__low", "__n")).alias("__alike")
     )
+    spellings = alike.where(F.size("__alike") > 1).select("__col", F.inline("__alike"))
     # The row count is carried into the collated step so that the optimizer
     # keeps the distinct below it; the collation then sees distinct values only.
     classes = spellings.repartition("__col", ci("__low")).groupBy("__col", ci("__low").alias("__key")).agg(
         F.min("__low").alias("__canon"), F.collect_list("__low").alias("__all"), F.sum("__n").alias("__rows")
     )
     several = classes.where(F.size("__all") > 1).select("__col", F.explode("__all").alias("__low"), "__canon")
-    return cut_lineage(several.where(F.col("__low") != F.col("__canon")))
+    with settings(df.sparkSession, COLLATED_HASHES):
+        return cut_lineage(several.where(F.col("__low") != F.col("__canon")))
 
 
 def with_canonical_keys(

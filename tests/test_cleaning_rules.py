@@ -105,3 +105,15 @@ def test_cleaning_is_idempotent_on_its_copies(raw):
     once = cleaning.clean_layoffs(raw)
     assert once.count() == 7
     assert by_company(once) == by_company(once.select("*"))
+
+
+def test_dates_of_any_shape(spark):
+    from datetime import date
+
+    from rollcall.functions.dates import parse_mdy
+
+    good = {"3/6/2022": date(2022, 3, 6), "03/06/2022": date(2022, 3, 6), "2/29/2024": date(2024, 2, 29), "1/1/0001": date(1, 1, 1)}
+    bad = ["2/29/2023", "13/1/2022", "0/1/2022", "1/1/0000", "1/1/22", "3/6/2022\n", " 3/6/2022", "2022-03-06", "3/6/2022/1", "", "N/A"]
+    df = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string")
+    got = {r.t: r.d for r in df.select("t", parse_mdy("t", strict=False).alias("d")).collect()}
+    assert got == good | dict.fromkeys([*bad, None])

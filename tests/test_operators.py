@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -186,3 +187,36 @@ def test_copies_are_found_in_small_scan_tasks(spark, small, monkeypatch):
     for query in (cleaning.occurrence_numbers, cleaning.find_duplicates, cleaning.find_duplicates_five):
         query(spark, small)
     assert len(seen) == 4 and set(seen.values()) == {"8m"}
+
+
+def test_only_rows_with_copies_move(spark):
+    rows = [(f"company {i}", "x", i) for i in range(200)]
+    df = spark.createDataFrame(spark.sparkContext.parallelize(rows + [("Company 7", "X", 7)], 4), SCHEMA)
+    place = F.spark_partition_id().alias("place")
+    before, after = ({tuple(r[:3]): r.place for r in d.select("*", place).collect()} for d in (df, deduplicate(df)))
+    assert len(after) == 200 and ("Company 7", "X", 7) in after
+    assert sum(after[row] != before[row] for row in after) < 10
+
+
+@pytest.mark.parametrize("bits", [64, 1 << 28])
+def test_few_marks_for_copies_give_the_same_rows(spark, monkeypatch, bits):
+    from rollcall.operators import duplicates
+
+    monkeypatch.setattr(duplicates, "MARK_BITS", bits)
+    rows = [(f"company {i % 150}" if i % 3 else None, "X" if i % 2 else "x", i % 4 or None) for i in range(900)]
+    first = {}
+    for row in sorted(rows, key=lambda r: [(v is not None, v) for v in r]):
+        first.setdefault((row[0], row[1].lower(), row[2]), row)
+    got = deduplicate(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(first.values(), key=repr)
+
+
+def test_plain_text_starts_as_the_collation_says(spark):
+    from rollcall.functions.text import ci, ci_startswith
+
+    # Made-up texts: accents, wide letters and control characters around the prefix.
+    texts = ["Crypto", "CRYPTO currency", " crypto", "crypt", "", None, "cr\u00fdpto", "crypto\u0301x", "\x01crypto", "cry\x01pto",
+             "\uff23rypto", "crypto\n", "cry pto", "cry-pto", "Crypto\u00df"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", ci_startswith("t", "crypto").alias("a"), ci("t").startswith(F.lit("crypto")).alias("b")).collect()
+    assert [(r.t, r.a) for r in got] == [(r.t, r.b) for r in got]
