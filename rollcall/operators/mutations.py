@@ -38,32 +38,30 @@ def backfill(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
     """Fill NULL ``column`` values from other rows with the same text ``keys``.
 
     Keys compare ignoring case and accents; a NULL key matches nothing.  With
-    several donor values the binary-smallest is taken, and the donors are
-    reduced to one row per key before joining, so the row count never
-    changes.  Only rows that need a value take part in the join; the rest
-    pass through untouched, which keeps a hot key's filled rows out of the
-    join's shuffle.
+    several donor values the binary-smallest is taken, and there is one row
+    for each spelling of the keys before joining, so the row count never
+    changes.  Only rows that need a value take part in the join, on their keys
+    as spelled; the rest pass through untouched, which keeps a hot key's filled
+    rows out of the join's shuffle.
     """
     cols = df.columns
     has_keys = F.lit(True)
     for k in keys:
         has_keys = has_keys & F.col(k).isNotNull()
-    key_names = [f"__bk{i}" for i in range(len(keys))]
+    # Counting distinct values first needs no sort of all rows, as the smallest text would; the
+    # collation then sees each spelling once for each of its values.
+    spelled = df.where(has_keys).groupBy(*keys, column).agg(F.count(F.lit(1)).alias("__n"))
+    empty = F.when(F.col(column).isNull(), F.struct(*[F.col(k).alias(f"__bk{i}") for i, k in enumerate(keys)]))
     donors = (
-        df.where(F.col(column).isNotNull() & has_keys)
-        .groupBy(*keys, column)  # counting distinct values first needs no sort of all rows, as the smallest text would
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .repartition(*[ci(k) for k in keys])
-        .groupBy(*[ci(k).alias(n) for k, n in zip(keys, key_names)])
-        .agg(F.min(column).alias("__donor"), F.sum("__n").alias("__rows"))
-        .drop("__rows")
-    )
-    needs = df.where(F.col(column).isNull() & has_keys).select(
-        *cols, *[ci(k).alias(n) for k, n in zip(keys, key_names)]
-    )
-    filled = needs.join(donors, key_names, "left").select(
-        *[F.coalesce(F.col(column), F.col("__donor")).alias(c) if c == column else F.col(c) for c in cols]
+        spelled.repartition(*[ci(k) for k in keys])
+        .groupBy(*[ci(k).alias(f"__ci{i}") for i, k in enumerate(keys)])
+        .agg(F.min(column).alias("__donor"), F.collect_list(empty).alias("__empty"), F.sum("__n").alias("__rows"))
+        .where(F.col("__donor").isNotNull())
+        .select("__donor", F.inline("__empty"))
     )
+    needs = df.where(F.col(column).isNull() & has_keys)
+    same = [needs[k] == donors[f"__bk{i}"] for i, k in enumerate(keys)]
+    filled = needs.join(donors, same, "left").select(*[F.col("__donor").alias(c) if c == column else needs[c] for c in cols])
     rest = df.where(F.col(column).isNotNull() | ~has_keys)
     return rest.unionByName(filled)
 

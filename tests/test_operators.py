@@ -220,3 +220,11 @@ def test_plain_text_starts_as_the_collation_says(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = df.select("t", ci_startswith("t", "crypto").alias("a"), ci("t").startswith(F.lit("crypto")).alias("b")).collect()
     assert [(r.t, r.a) for r in got] == [(r.t, r.b) for r in got]
+
+
+def test_backfill_joins_rows_on_keys_as_spelled(spark):
+    df = spark.createDataFrame([("Acme", "x", 1), ("ácme", None, 2), ("ACME", None, 3), ("Bolt", None, 4), (None, None, 5)], SCHEMA)
+    filled = backfill(df, "b", ["a"])
+    joins = [line for line in filled._jdf.queryExecution().optimizedPlan().toString().lower().splitlines() if "join" in line]
+    assert joins and not any("collat" in line for line in joins)
+    assert {r.v: r.b for r in filled.collect()} == {1: "x", 2: "x", 3: "x", 4: None, 5: None}
