@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 def fold_text(value: str | None) -> str | None:
     if value is None:
         return None
+    if value.isascii():
+        return value.lower()
     decomposed = unicodedata.normalize("NFKD", value)
     kept = "".join(ch for ch in decomposed if unicodedata.category(ch) not in ("Mn", "Me", "Cf"))
     return kept.casefold()

@@ -9,6 +9,7 @@ from rollcall.operators.clustering import spelling_clusters
 from rollcall.operators.imputation import impute_industry
 from rollcall.plans.cleaning import cleaned
 from rollcall.sources import tables
+from rollcall.sources.snapshots import snapshot
 
 
 def company_clusters(raw: DataFrame) -> DataFrame:
@@ -33,5 +34,8 @@ def company_spelling_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def industry_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Cleaned rows whose industry is still NULL, with a predicted industry."""
-    return impute_industry(cleaned(spark, base_dir))
+    """Cleaned rows whose industry is still NULL, with a predicted industry.
+
+    Training and prediction read the rows several times, so they are cleaned and written once.
+    """
+    return impute_industry(snapshot(cleaned(spark, base_dir), "layoffs_clean"))

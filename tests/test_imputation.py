@@ -26,5 +26,6 @@ def test_every_unknown_industry_gets_a_prediction(spark, data_root):
     unknown = cleaning.cleaned(spark, base).where(F.col("industry").isNull()).count()
     predicted = companies.industry_imputation(spark, base)
     assert unknown > 0
+    assert all("/layoffs_clean-" in path for path in predicted.inputFiles())  # cleaned once, not for each pass
     assert predicted.count() == unknown
     assert predicted.where(F.col("predicted_industry").isNull()).count() == 0
