@@ -20,7 +20,10 @@ def parse_mdy(c: ColumnOrName, strict: bool = True) -> Column:
     """
     text = col(c)
     # A cast of year-month-day text takes far less time than a parser made from a pattern.
-    year_first = F.concat_ws("-", *[F.split_part(text, F.lit("/"), F.lit(i)) for i in (3, 1, 2)])
+    # Cutting at the slashes spares an array of parts for each of them.
+    month_day = F.substring_index(text, "/", 2)
+    parts = [F.substring_index(text, "/", -1), F.substring_index(text, "/", 1), F.substring_index(month_day, "/", -1)]
+    year_first = F.concat_ws("-", *parts)
     parsed = F.when(text.rlike(MDY_SHAPE), year_first.try_cast("date"))
     if not strict:
         return parsed

@@ -43,3 +43,7 @@ def test_consecutive_ids_join_rows_to_broadcast_range_offsets(spark, small):
     text = plan(reports.event_ids_report(spark, small))
     assert "BroadcastHashJoin" in text
     assert "CartesianProduct" not in text
+
+
+def test_dates_are_cut_without_arrays_of_their_parts(spark, small):
+    assert "stringsplit" not in plan(cleaning.parse_dates(spark, small)).lower()
